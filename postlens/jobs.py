@@ -8,8 +8,9 @@ shared checkpoint folder (see ``postlens.session``) and return what they wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import analyses, relations
-from postlens.sources import read_tweets
+from postlens.operators import analyses, authors, hashtags, mentions, relations, rollups, series
+from postlens.session import run_folder
+from postlens.sources import read_places, read_tweets
 
 
 def top_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,121 @@ def country_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     return relations.country_language_counts(read_tweets(spark, folder))
+
+
+# -- author-level views --------------------------------------------------------------
+
+def account_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.account_dates(read_tweets(spark, folder))
+
+
+def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate the archive and write the result as a table; return the written table."""
+    out = run_folder(spark, "dedup_posts")
+    authors.dedup_posts(read_tweets(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def author_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every author's latest profile into an author table keyed by user_id."""
+    out = run_folder(spark, "author_profiles")
+    profiles = authors.author_latest_profile(read_tweets(spark, folder))
+    authors.upsert_by_key(None, profiles, "user_id").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def most_active_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.most_active_authors(read_tweets(spark, folder))
+
+
+def distinct_authors_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.distinct_authors_per_year(read_tweets(spark, folder))
+
+
+def verified_authors_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.verified_authors_by_country(read_tweets(spark, folder))
+
+
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.author_sessions(read_tweets(spark, folder))
+
+
+# -- hashtags and mentions -----------------------------------------------------------
+
+def hourly_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hourly_hashtag_counts(read_tweets(spark, folder))
+
+
+def hashtag_daily_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hashtag_daily_growth(read_tweets(spark, folder))
+
+
+def hashtag_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hashtag_first_seen(read_tweets(spark, folder))
+
+
+def hashtag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hashtag_cooccurrence(read_tweets(spark, folder))
+
+
+def top_hashtags_folded(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.top_hashtags_folded(read_tweets(spark, folder))
+
+
+def mention_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.mention_edges(read_tweets(spark, folder))
+
+
+def mutual_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.mutual_mentions(mentions.mention_edges(read_tweets(spark, folder)))
+
+
+def top_mentioned_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.top_mentioned_accounts(read_tweets(spark, folder))
+
+
+def top_retweeted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.top_retweeted_posts(read_tweets(spark, folder))
+
+
+# -- rollups -------------------------------------------------------------------------
+
+def verified_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.verified_share_by_country(read_tweets(spark, folder))
+
+
+def language_country_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.language_country_rollup(read_tweets(spark, folder))
+
+
+def daily_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.daily_posts_by_language(read_tweets(spark, folder))
+
+
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.late_arrivals_by_day(read_tweets(spark, folder))
+
+
+def posts_by_place_type(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.posts_by_place_type(read_tweets(spark, folder), read_places(spark, folder))
+
+
+# -- chart-ready series --------------------------------------------------------------
+
+def bar_series(spark: SparkSession, folder: str) -> DataFrame:
+    means = analyses.verified_followers_by_language(read_tweets(spark, folder))
+    return series.bar_series(means, "lang", "avg_followers_count", series.MEAN_FOLLOWERS_SERIES)
+
+
+def grouped_bar_series(spark: SparkSession, folder: str) -> DataFrame:
+    winners = analyses.top_hashtag_by_country(read_tweets(spark, folder))
+    return series.grouped_bar_series(winners, "country", "text", "hashtags_count")
+
+
+def pie_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return series.pie_shares(analyses.top_hashtags(read_tweets(spark, folder)), "text", "hashtags_count")
+
+
+def line_series(spark: SparkSession, folder: str) -> DataFrame:
+    yearly = analyses.users_per_year(read_tweets(spark, folder))
+    return series.line_series(yearly, "year", "user_count", series.USERS_SERIES)
