@@ -27,12 +27,19 @@ def dedup_posts(t: DataFrame) -> DataFrame:
     """One row per post id, keeping the latest delivery's author and language.
 
     A single hash aggregation keyed by tweet_id; repeated deliveries are few per id,
-    so no key is hot.
+    so no key is hot. Deliveries with the same latest ``received_at`` should agree; if
+    they do not, the one with a known language, then a known author, wins, and the
+    remaining ties go to the larger values, so the result never depends on row order.
     """
+    latest = F.struct(
+        "received_at",
+        F.col("lang").isNotNull(), F.coalesce("lang", F.lit("")),
+        F.col("user.id").isNotNull(), F.coalesce("user.id", F.lit(0)),
+    )
     return t.groupBy("tweet_id").agg(
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.max_by(F.struct(F.col("user.id").alias("user_id"), F.col("lang")), F.col("received_at")).alias("latest"),
+        F.max_by(F.struct(F.col("user.id").alias("user_id"), F.col("lang")), latest).alias("latest"),
     ).select("tweet_id", "received_at", "deliveries", "latest.user_id", "latest.lang")
 
 
@@ -166,15 +173,18 @@ FROM p
 
 DEDUP_POSTS_SQL = """
 SELECT tweet_id, max(received_at) AS received_at, count(*) AS deliveries,
-       arg_max(t."user".id, received_at) AS user_id, arg_max(lang, received_at) AS lang
+       arg_max_null(t."user".id, (received_at, lang IS NOT NULL, coalesce(lang, ''),
+                             t."user".id IS NOT NULL, coalesce(t."user".id, 0))) AS user_id,
+       arg_max_null(lang, (received_at, lang IS NOT NULL, coalesce(lang, ''),
+                      t."user".id IS NOT NULL, coalesce(t."user".id, 0))) AS lang
 FROM tweets t GROUP BY tweet_id
 """
 
 AUTHOR_LATEST_PROFILE_SQL = """
 SELECT t."user".id AS user_id,
-       arg_max(t."user".screen_name, (tweet_id, received_at)) AS screen_name,
-       arg_max(t."user".verified, (tweet_id, received_at)) AS verified,
-       arg_max(t."user".followers_count, (tweet_id, received_at)) AS followers_count,
+       arg_max_null(t."user".screen_name, (tweet_id, received_at)) AS screen_name,
+       arg_max_null(t."user".verified, (tweet_id, received_at)) AS verified,
+       arg_max_null(t."user".followers_count, (tweet_id, received_at)) AS followers_count,
        max(tweet_id) AS last_tweet_id,
        count(DISTINCT tweet_id) AS post_count
 FROM tweets t WHERE t."user".id IS NOT NULL GROUP BY 1

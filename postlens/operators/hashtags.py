@@ -135,8 +135,8 @@ FROM f
 HASHTAG_COOCCURRENCE_SQL = """
 WITH r AS (
   SELECT row_number() OVER () AS rid,
-         list_distinct(list_filter(list_transform(t.entities.hashtags, h -> h.text),
-                                   x -> x IS NOT NULL AND x <> '')) AS tags
+         list_distinct(list_filter(list_transform(t.entities.hashtags, lambda h: h.text),
+                                   lambda x: x IS NOT NULL AND x <> '')) AS tags
   FROM tweets t),
 u AS (SELECT rid, unnest(tags) AS tag FROM r)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS pair_count

@@ -7,7 +7,7 @@ import pandas as pd
 
 
 def norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
