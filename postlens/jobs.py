@@ -8,9 +8,18 @@ shared checkpoint folder (see ``postlens.session``) and return what they wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import analyses, authors, hashtags, mentions, relations, rollups, series
+from postlens.operators import (
+    analyses,
+    authors,
+    hashtags,
+    landing,
+    mentions,
+    relations,
+    rollups,
+    series,
+)
 from postlens.session import run_folder
-from postlens.sources import read_places, read_tweets
+from postlens.sources import read_places, read_tweet_json, read_tweets
 
 
 def top_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +214,27 @@ def pie_shares(spark: SparkSession, folder: str) -> DataFrame:
 def line_series(spark: SparkSession, folder: str) -> DataFrame:
     yearly = analyses.users_per_year(read_tweets(spark, folder))
     return series.line_series(yearly, "year", "user_count", series.USERS_SERIES)
+
+
+# -- landed JSON lines ---------------------------------------------------------------
+
+def record_count(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.record_count(read_tweet_json(spark, folder))
+
+
+def tweet_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed lines into typed rows, write them as a table and return the table."""
+    out = run_folder(spark, "landed_posts")
+    landing.ingest_rows(read_tweet_json(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def corrupt_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bad landed lines to a quarantine table and return it."""
+    out = run_folder(spark, "quarantine")
+    landing.corrupt_lines(read_tweet_json(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.discover_schema(spark, read_tweet_json(spark, folder))

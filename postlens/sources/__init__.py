@@ -1,5 +1,20 @@
 """Readers for the post archive, the place directory and landed JSON lines."""
 
+from postlens.sources.landed import (
+    deleted_ids,
+    parse_lines,
+    post_lines,
+    read_landed_files,
+)
 from postlens.sources.tables import read_places, read_table, read_tweet_json, read_tweets
 
-__all__ = ["read_places", "read_table", "read_tweet_json", "read_tweets"]
+__all__ = [
+    "deleted_ids",
+    "parse_lines",
+    "post_lines",
+    "read_landed_files",
+    "read_places",
+    "read_table",
+    "read_tweet_json",
+    "read_tweets",
+]
