@@ -18,6 +18,7 @@ from postlens.operators import (
     rollups,
     series,
 )
+from postlens.plans import outputs, report, views
 from postlens.session import run_folder
 from postlens.sources import read_places, read_tweet_json, read_tweets
 
@@ -238,3 +239,26 @@ def corrupt_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return landing.discover_schema(spark, read_tweet_json(spark, folder))
+
+
+# -- views, result files and the report ----------------------------------------------
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the eight named relations over the archive and report each view's size."""
+    views.register_views(read_tweets(spark, folder))
+    return views.view_sizes(spark)
+
+
+def sql_top_language_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return views.top_language_by_country_sql(spark, read_tweets(spark, folder))
+
+
+def result_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write verified_by_country as Parquet, JSON and CSV and read each back."""
+    result = analyses.verified_by_country(read_tweets(spark, folder))
+    return outputs.round_trip(spark, result, run_folder(spark, "round_trip"))
+
+
+def tweet_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch report over the landed lines; returns its manifest."""
+    return report.run_report(spark, read_tweet_json(spark, folder), run_folder(spark, "report"))
