@@ -17,6 +17,7 @@ from postlens.operators import (
     relations,
     rollups,
     series,
+    sketches,
 )
 from postlens.plans import outputs, report, views
 from postlens.session import run_folder
@@ -262,3 +263,29 @@ def result_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def tweet_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch report over the landed lines; returns its manifest."""
     return report.run_report(spark, read_tweet_json(spark, folder), run_folder(spark, "report"))
+
+
+# -- sketches and samples ------------------------------------------------------------
+
+def approx_distinct_authors_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_authors_by_country(read_tweets(spark, folder))
+
+
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_hashtags(read_tweets(spark, folder))
+
+
+def approx_follower_quantiles_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_follower_quantiles_by_language(read_tweets(spark, folder))
+
+
+def median_followers_verified_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.median_followers_verified_by_language(read_tweets(spark, folder))
+
+
+def approx_distinct_hashtags_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_hashtags_per_day(read_tweets(spark, folder))
+
+
+def sample_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.sample_posts_by_language(read_tweets(spark, folder))

@@ -43,6 +43,11 @@ def dedup_posts(t: DataFrame) -> DataFrame:
     ).select("tweet_id", "received_at", "deliveries", "latest.user_id", "latest.lang")
 
 
+def latest_delivery_lang(t: DataFrame) -> DataFrame:
+    """Each distinct post with the language of its latest delivery: ``tweet_id, lang``."""
+    return dedup_posts(t).select("tweet_id", "lang")
+
+
 def author_latest_profile(t: DataFrame) -> DataFrame:
     """Each author's profile on their latest post (greatest tweet_id, then received_at)."""
     order = F.struct("tweet_id", "received_at")
