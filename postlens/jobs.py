@@ -19,7 +19,7 @@ from postlens.operators import (
     series,
     sketches,
 )
-from postlens.plans import outputs, report, views
+from postlens.plans import archive, outputs, report, views
 from postlens.session import run_folder
 from postlens.sources import read_places, read_tweet_json, read_tweets
 
@@ -289,3 +289,33 @@ def approx_distinct_hashtags_per_day(spark: SparkSession, folder: str) -> DataFr
 
 def sample_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sample_posts_by_language(read_tweets(spark, folder))
+
+
+# -- archive upkeep ------------------------------------------------------------------
+
+def tweet_archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed batch into the archive, newest delivery winning, minus deletions."""
+    return archive.upsert_archive(
+        spark, read_tweets(spark, folder), read_tweet_json(spark, folder),
+        run_folder(spark, "archive_upsert"))
+
+
+def deletion_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the archive without the posts that deletion notices name."""
+    out = run_folder(spark, "compliant_archive")
+    purged = archive.purge_deleted(read_tweets(spark, folder), read_tweet_json(spark, folder))
+    purged.select("tweet_id", "received_at").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def incremental_language_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a per-language count table from the archive, then merge the landed batch.
+
+    The batch is applied twice to show that a rerun adds nothing.
+    """
+    table = archive.CountTable(spark, run_folder(spark, "language_counts"))
+    table.apply("archive", archive.lang_counts(read_tweets(spark, folder)))
+    batch_id = f"{folder.rstrip('/')}/tweet_json.parquet"
+    batch = archive.batch_lang_counts(read_tweet_json(spark, folder))
+    table.apply(batch_id, batch)
+    return table.apply(batch_id, batch)
