@@ -7,10 +7,12 @@ shared checkpoint folder (see ``postlens.session``) and return what they wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import (
     analyses,
     authors,
+    graph,
     hashtags,
     landing,
     mentions,
@@ -319,3 +321,17 @@ def incremental_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     batch = archive.batch_lang_counts(read_tweet_json(spark, folder))
     table.apply(batch_id, batch)
     return table.apply(batch_id, batch)
+
+
+# -- the mention graph ---------------------------------------------------------------
+
+def mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    edges = mentions.mention_edges(read_tweets(spark, folder)).select(
+        "src_id", "dst_id", "mention_count").toDF("src", "dst", "weight")
+    return graph.weighted_pagerank(spark, edges)
+
+
+def mention_components(spark: SparkSession, folder: str) -> DataFrame:
+    edges = mentions.mention_edges(read_tweets(spark, folder)).select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    return graph.connected_components(spark, edges)
