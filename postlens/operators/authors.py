@@ -107,8 +107,21 @@ def verified_authors_by_country(t: DataFrame) -> DataFrame:
     )
 
 
-def author_sessions(t: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
-    """Split each author's distinct posts into sessions separated by more than ``gap_minutes``.
+def author_sessions(t: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Split each author's distinct posts into sessions separated by more than ``gap_minutes``."""
+    posts = (
+        t.where(F.col("user.id").isNotNull())
+        .select(F.col("user.id").alias("user_id"), "tweet_id",
+                parse_created_at(F.col("created_at")).alias("ts"))
+        .where(F.col("ts").isNotNull())
+    )
+    return sessions_from_posts(posts, gap_minutes)
+
+
+def sessions_from_posts(posts: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 300) -> DataFrame:
+    """Sessions of ``user_id, tweet_id, ts`` rows; repeated post ids count once.
+
+    Output: ``user_id, session_start, session_end, post_count``.
 
     A plain window over each author would put a very busy account into a single task.
     Instead posts are windowed per (author, time bucket): the lag inside a bucket gives
@@ -119,11 +132,7 @@ def author_sessions(t: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3
     """
     gap_us = gap_minutes * 60 * 1_000_000
     posts = (
-        t.where(F.col("user.id").isNotNull())
-        .select(F.col("user.id").alias("user_id"), "tweet_id",
-                parse_created_at(F.col("created_at")).alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .groupBy("user_id", "tweet_id").agg(F.min("ts").alias("ts"))
+        posts.groupBy("user_id", "tweet_id").agg(F.min("ts").alias("ts"))
         .withColumn("bucket", F.floor(F.unix_seconds("ts") / bucket_seconds))
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts", "tweet_id")
