@@ -21,6 +21,8 @@ from postlens.operators import (
     series,
     sketches,
 )
+from postlens.ml import authors as author_models
+from postlens.ml import language
 from postlens.plans import archive, outputs, report, views
 from postlens.session import run_folder
 from postlens.sources import read_places, read_tweet_json, read_tweets
@@ -335,3 +337,21 @@ def mention_components(spark: SparkSession, folder: str) -> DataFrame:
     edges = mentions.mention_edges(read_tweets(spark, folder)).select(
         F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
     return graph.connected_components(spark, edges)
+
+
+# -- models --------------------------------------------------------------------------
+
+def language_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn post language from text, write the model and held-out accuracy, label posts."""
+    out = run_folder(spark, "language_classifier")
+    predictions = language.classify_posts(read_tweets(spark, folder), f"{out}/model", f"{out}/accuracy")
+    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def verified_author_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score authors by how likely they are verified; writes the model and held-out AUC."""
+    out = run_folder(spark, "verified_authors")
+    scores = author_models.score_authors(read_tweets(spark, folder), f"{out}/model", f"{out}/auc")
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
