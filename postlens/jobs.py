@@ -22,7 +22,7 @@ from postlens.operators import (
     sketches,
 )
 from postlens.ml import authors as author_models
-from postlens.ml import language
+from postlens.ml import language, topics
 from postlens.plans import archive, outputs, report, views
 from postlens.session import run_folder
 from postlens.sources import read_places, read_tweet_json, read_tweets
@@ -355,3 +355,15 @@ def verified_author_classifier(spark: SparkSession, folder: str) -> DataFrame:
     scores = author_models.score_authors(read_tweets(spark, folder), f"{out}/model", f"{out}/auc")
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.cluster_tags(read_tweets(spark, folder))
+
+
+def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of the hashtag co-occurrence graph by weighted label propagation."""
+    pairs = hashtags.hashtag_cooccurrence(read_tweets(spark, folder)).select(
+        F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("pair_count").alias("weight"))
+    return graph.label_propagation(spark, pairs).select(
+        F.col("node").alias("text"), "community", "community_size")

@@ -99,3 +99,48 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size")
+
+
+def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 20) -> DataFrame:
+    """Communities of a weighted undirected graph: ``node, community, community_size``.
+
+    ``community`` is the smallest node of the community.
+
+    ``edges`` holds ``src, dst, weight`` once per pair. Each round, every node takes
+    the label with the largest total edge weight among its neighbours (ties to the
+    smallest label); a node's own label counts as one more neighbour of weight 1,
+    which damps the flip-flopping of synchronous updates. Rounds stop when no label
+    changes or after ``max_iter`` rounds, as label propagation need not settle.
+    Scores are summed per (node, label) with map-side combining, so a hub is never
+    gathered in one task.
+    """
+    checkpoint_root(spark)
+    e = edges.select("src", "dst", "weight")
+    both = _checkpoint(
+        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+    )
+    nodes = both.select(F.col("src").alias("id")).distinct()
+    labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
+    for _ in range(max_iter):
+        offers = (
+            both.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            .select(F.col("dst").alias("id"), "label", "weight")
+            .unionByName(labels.select("id", "label", F.lit(1.0).alias("weight")))
+            .groupBy("id", "label").agg(F.sum("weight").alias("score"))
+        )
+        best = offers.groupBy("id").agg(
+            F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label"))).alias("best"))
+        new = _checkpoint(
+            labels.join(best, "id")
+            .select("id", F.col("best").alias("label"), (F.col("best") != F.col("label")).alias("changed"))
+        )
+        changed = new.where(F.col("changed")).count()
+        labels = new.drop("changed")
+        if changed == 0:
+            break
+    # A label can outlive its own node, so each community is named by its smallest member.
+    names = labels.groupBy("label").agg(
+        F.min("id").alias("community"), F.count(F.lit(1)).alias("community_size"))
+    return labels.join(names, "label").select(F.col("id").alias("node"), "community", "community_size")

@@ -81,3 +81,22 @@ def test_small_graphs(spark):
     want = pagerank_reference(rows)
     assert set(ranks) == set(want) and 9 not in ranks
     assert all(abs(ranks[k] - want[k]) <= 1e-6 * want[k] for k in want)
+
+
+def test_communities_lie_within_components(spark):
+    from postlens.operators import hashtags
+
+    t = read_tweets(spark, sf_dir("odd"))
+    pairs = [(r.tag_a, r.tag_b, r.pair_count) for r in hashtags.hashtag_cooccurrence(t).collect()]
+    comps = components_reference(pairs)
+    got = {r.text: (r.community, r.community_size) for r in jobs.hashtag_communities(spark, sf_dir("odd")).collect()}
+    assert set(got) == set(comps)
+    members = {}
+    for text, (community, _) in got.items():
+        members.setdefault(community, []).append(text)
+    for community, texts in members.items():
+        assert community in texts
+        assert len({comps[x][0] for x in texts}) == 1
+        assert all(got[x][1] == len(texts) for x in texts)
+    again = {r.text: r.community for r in jobs.hashtag_communities(spark, sf_dir("odd")).collect()}
+    assert again == {k: v[0] for k, v in got.items()}

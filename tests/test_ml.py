@@ -38,3 +38,12 @@ def test_verified_author_scores(spark, tmp_path):
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     auc = spark.read.parquet(str(tmp_path / "auc")).first()[0]
     assert auc > 0.7
+
+
+def test_hashtag_topics_cover_every_tag(spark, duck):
+    from postlens.operators import sketches
+
+    got = {r.text: (r.topic, r.occurrences) for r in jobs.hashtag_topic_clusters(spark, sf_dir("odd")).collect()}
+    exact = dict(duck("odd").sql(sketches.EXACT_HASHTAG_COUNTS_SQL).fetchall())
+    assert set(got) == set(exact)
+    assert all(0 <= topic < 8 and n == exact[text] for text, (topic, n) in got.items())
