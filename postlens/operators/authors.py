@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at, utc_date, zoned_year
 from postlens.operators.ranking import top_k
+from postlens.session import checkpoint_root
 
 
 def account_dates(t: DataFrame) -> DataFrame:
@@ -44,8 +45,12 @@ def dedup_posts(t: DataFrame) -> DataFrame:
 
 
 def latest_delivery_lang(t: DataFrame) -> DataFrame:
-    """Each distinct post with the language of its latest delivery: ``tweet_id, lang``."""
-    return dedup_posts(t).select("tweet_id", "lang")
+    """Each distinct post with the language of its latest delivery: ``tweet_id, lang``.
+
+    Ties are broken as in ``dedup_posts``, so both agree on every post's language.
+    """
+    latest = F.struct("received_at", F.col("lang").isNotNull(), F.coalesce("lang", F.lit("")))
+    return t.groupBy("tweet_id").agg(F.max_by("lang", latest).alias("lang"))
 
 
 def author_latest_profile(t: DataFrame) -> DataFrame:
@@ -131,9 +136,13 @@ def sessions_from_posts(posts: DataFrame, gap_minutes: int = 30, bucket_seconds:
     (author, bucket) or carries only per-bucket summaries.
     """
     gap_us = gap_minutes * 60 * 1_000_000
+    checkpoint_root(posts.sparkSession)
+    # The distinct posts and their session flags each feed two branches below; a
+    # reliable checkpoint computes each once instead of once per branch.
     posts = (
         posts.groupBy("user_id", "tweet_id").agg(F.min("ts").alias("ts"))
         .withColumn("bucket", F.floor(F.unix_seconds("ts") / bucket_seconds))
+        .checkpoint(eager=True)
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts", "tweet_id")
     by_bucket = Window.partitionBy("user_id").orderBy("bucket")
@@ -155,6 +164,8 @@ def sessions_from_posts(posts: DataFrame, gap_minutes: int = 30, bucket_seconds:
             F.max(F.when(F.col("is_start"), F.col("ts"))).over(
                 in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
+        .select("user_id", "bucket", "ts", "is_start", "open_start")
+        .checkpoint(eager=True)
     )
     carried = (
         flagged.groupBy("user_id", "bucket")

@@ -8,10 +8,11 @@ from postlens.operators.ranking import top_k
 
 def mention_edges(t: DataFrame) -> DataFrame:
     """Directed edges author -> mentioned account with occurrence counts (self-mentions kept)."""
+    # Project the nested fields before exploding, so the scan reads only these two.
     return (
-        t.where(F.col("user.id").isNotNull())
-        .select(F.col("user.id").alias("src_id"),
-                F.explode(F.col("entities.user_mentions.id")).alias("dst_id"))
+        t.select(F.col("user.id").alias("src_id"), F.col("entities.user_mentions.id").alias("ids"))
+        .where(F.col("src_id").isNotNull())
+        .select("src_id", F.explode("ids").alias("dst_id"))
         .where(F.col("dst_id").isNotNull())
         .groupBy("src_id", "dst_id")
         .agg(F.count(F.lit(1)).alias("mention_count"))
