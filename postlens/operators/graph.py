@@ -2,12 +2,18 @@
 
 Each round is a join of the edge table with the current per-node values followed by a
 grouped aggregation on the target node. The aggregation combines map-side, so a node
-mentioned by millions of accounts is reduced before the shuffle. Per-node values are
+mentioned by millions of accounts is reduced before the shuffle.
+
+The edge table, the largest input, is hash-partitioned by its source node once and
+kept in executor memory and disk for all rounds; the join then reads it in place and
+only the per-node values (one row per node) are shuffled each round. A lost cached
+block is rebuilt from the edge table's short lineage. Per-node values are
 checkpointed every round to the cluster's checkpoint folder (``spark.checkpoint.dir``):
 this cuts the lineage that would otherwise grow with the number of rounds, and a lost
 executor recomputes at most one round.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +24,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitioned_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` into the session's shuffle partitions, kept for reuse."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
                       tol: float = 1e-6, max_iter: int = 200) -> DataFrame:
     """PageRank over ``src, dst, weight`` edges (self-loops dropped): ``user_id, rank``.
@@ -30,13 +42,15 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.
     e = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
         F.sum("weight").alias("weight"))
     out_weight = e.groupBy("src").agg(F.sum("weight").alias("total"))
-    links = _checkpoint(
+    links = _partitioned_by(
         e.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
+        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
+        "src",
     )
     nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
     n = nodes.count()
     if n == 0:
+        links.unpersist()
         return spark.createDataFrame([], "user_id BIGINT, rank DOUBLE")
     sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = _checkpoint(
@@ -64,6 +78,7 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.
         ranks = new.drop("old")
         if change is None or change <= tol:
             break
+    links.unpersist()
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
@@ -77,9 +92,10 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(spark)
     pairs = edges.select("src", "dst")
-    both = _checkpoint(
+    both = _partitioned_by(
         pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct()
+        .where(F.col("src") != F.col("dst")).distinct(),
+        "src",
     )
     nodes = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id"))).distinct()
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
@@ -96,6 +112,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         )
         changed = new.where(F.col("changed")).count()
         labels = new.drop("changed")
+    both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size")
@@ -116,10 +133,11 @@ def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 20)
     """
     checkpoint_root(spark)
     e = edges.select("src", "dst", "weight")
-    both = _checkpoint(
+    both = _partitioned_by(
         e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
         .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
+        .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")),
+        "src",
     )
     nodes = both.select(F.col("src").alias("id")).distinct()
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
@@ -140,6 +158,7 @@ def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 20)
         labels = new.drop("changed")
         if changed == 0:
             break
+    both.unpersist()
     # A label can outlive its own node, so each community is named by its smallest member.
     names = labels.groupBy("label").agg(
         F.min("id").alias("community"), F.count(F.lit(1)).alias("community_size"))
