@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at
 from postlens.operators.authors import author_latest_profile
+from postlens.session import checkpoint_root
 
 FEATURES = (
     "log_posts", "log_followers", "hashtags_per_post", "mentions_per_post", "retweet_share",
@@ -74,7 +75,9 @@ def _held_out(holdout_mod: int):
 
 def score_authors(t: DataFrame, model_path: str, metrics_path: str, holdout_mod: int = 10) -> DataFrame:
     """Fit, write the model and held-out AUC, and return ``user_id, verified, score``."""
-    authors = author_features(t)
+    checkpoint_root(t.sparkSession)
+    # Training, evaluation and scoring all read the author features: aggregate once.
+    authors = author_features(t).checkpoint(eager=True)
     labelled = authors.where(F.col("verified").isNotNull()).withColumn(
         "label", F.col("verified").cast("double"))
     train = labelled.where(~_held_out(holdout_mod))

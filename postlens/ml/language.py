@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.session import checkpoint_root
+
 # The languages the model can predict, as language codes.
 LANGUAGES = ("en", "es", "pt", "ja", "fr", "de", "ar", "tr", "ko")
 NUM_FEATURES = 1 << 18
@@ -68,7 +70,9 @@ def classify_posts(t: DataFrame, model_path: str, metrics_path: str, holdout_mod
     ``metrics_path``; returns ``tweet_id, predicted_lang`` for every post whose
     language is not 'und' (posts with a missing language are labelled too).
     """
-    posts = posts_with_text(t)
+    checkpoint_root(t.sparkSession)
+    # Training, evaluation and labelling all read the distinct posts: aggregate once.
+    posts = posts_with_text(t).checkpoint(eager=True)
     held_out = F.col("tweet_id") % holdout_mod == 0
     model = train(posts.where(~held_out))
     model.write().overwrite().save(model_path)
