@@ -5,6 +5,7 @@ from postlens.sources.landed import (
     parse_lines,
     post_lines,
     read_landed_files,
+    read_post_json,
 )
 from postlens.sources.tables import read_places, read_table, read_tweet_json, read_tweets
 
@@ -13,6 +14,7 @@ __all__ = [
     "parse_lines",
     "post_lines",
     "read_landed_files",
+    "read_post_json",
     "read_places",
     "read_table",
     "read_tweet_json",

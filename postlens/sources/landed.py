@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.schema import CORRUPT_COLUMN, LANDED_LINE_SCHEMA
+from postlens.schema import CORRUPT_COLUMN, LANDED_LINE_SCHEMA, REPORT_POST_SCHEMA
 
 # Every top-level field read as text: any JSON token is accepted, so a parse failure
 # means the line is not syntactically one JSON object.
@@ -87,3 +87,17 @@ def deleted_ids(lines: DataFrame, value: str = "value") -> DataFrame:
         .where(F.col("tweet_id").isNotNull())
         .distinct()
     )
+
+
+def read_post_json(spark: SparkSession, path: str, schema: T.StructType | bool | None = None) -> DataFrame:
+    """Newline-delimited post JSON files as rows of the report layout.
+
+    With the default fixed schema there is no inference pass and nested access stays
+    stable even if a file has no tagged place; malformed lines and notices become
+    rows whose fields are null (the raw line is kept in ``_corrupt_record``) and blank
+    lines are skipped. ``schema=False`` infers the schema from the data instead.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    if schema is not False:
+        reader = reader.schema(schema or REPORT_POST_SCHEMA)
+    return reader.json(path)

@@ -77,3 +77,16 @@ def test_report_keeps_bad_lines_as_null_rows(spark):
     posts = report.report_posts(sample_lines(spark)).collect()
     assert len(posts) == 15  # the two blank lines are skipped
     assert sum(1 for p in posts if all(v is None for v in p)) >= 5
+
+
+def test_json_files_read_like_landed_lines(spark):
+    from postlens.sources import read_post_json
+    from tests.test_landing import SAMPLE_LINES
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(folder, "batch-1.jsonl"), "w", encoding="utf-8") as f:
+        f.write("\n".join(SAMPLE_LINES) + "\n")
+    files = read_post_json(spark, folder).select("lang", "place", "user", "entities")
+    _same(files, report.report_posts(sample_lines(spark)))
+    inferred = read_post_json(spark, folder, schema=False)
+    assert "_corrupt_record" in inferred.columns and "user" in inferred.columns
