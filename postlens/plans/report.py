@@ -104,9 +104,12 @@ def run_report(spark: SparkSession, lines: DataFrame, out_dir: str, tz: str = "U
 
     write_result(analyses.record_count(posts), f"{out}/record_count")
     results = analysis_results(posts, tz)
-    charts = chart_tables(results)
     for name in ANALYSES:
         write_result(results[name], f"{out}/results/{name}")
+    # Charts are shaped from the small written results, not by recomputing the analyses.
+    written = {name: spark.read.parquet(f"{out}/results/{name}") for name in ANALYSES}
+    charts = chart_tables(written)
+    for name in ANALYSES:
         write_result(charts[name], f"{out}/charts/{name}")
 
     counts = [
