@@ -367,3 +367,7 @@ def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
         F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("pair_count").alias("weight"))
     return graph.label_propagation(spark, pairs).select(
         F.col("node").alias("text"), "community", "community_size")
+
+
+def country_hashtag_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.country_hashtag_lift(read_tweets(spark, folder))

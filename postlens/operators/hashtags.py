@@ -143,3 +143,61 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS pair_count
 FROM u a JOIN u b ON a.rid = b.rid AND a.tag < b.tag
 GROUP BY 1, 2
 """
+
+
+def country_hashtag_lift(t: DataFrame, min_count: int = 5, n: int = 3) -> DataFrame:
+    """Per country, the hashtags most over-represented there relative to all countries.
+
+    lift = (occurrences in the country / all occurrences in the country) /
+           (occurrences in all countries / all occurrences), over posts with a country
+    and non-empty tag texts. Pairs seen fewer than ``min_count`` times are left out;
+    each country keeps its ``n`` highest lifts (then more occurrences, then text).
+    Output: ``country, text, occurrences, lift, rn``.
+
+    The per-country totals are one row per country and join without a shuffle of the
+    pairs when adaptive execution finds them small; the per-tag totals join on text.
+    """
+    pairs = (
+        t.where(F.col("place.country").isNotNull())
+        .select(F.col("place.country").alias("country"),
+                F.explode(F.col("entities.hashtags.text")).alias("text"))
+        .where(F.col("text").isNotNull() & (F.col("text") != ""))
+        .groupBy("country", "text").agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    per_country = pairs.groupBy("country").agg(F.sum("occurrences").alias("country_total"))
+    # One row per country, so the grand total is a window over a small table.
+    per_country = per_country.withColumn("total", F.sum("country_total").over(Window.partitionBy()))
+    per_text = pairs.groupBy("text").agg(F.sum("occurrences").alias("text_total"))
+    scored = (
+        pairs.where(F.col("occurrences") >= min_count)
+        .join(per_country, "country").join(per_text, "text")
+        .withColumn("lift", (F.col("occurrences") / F.col("country_total"))
+                    / (F.col("text_total") / F.col("total")))
+    )
+    w = Window.partitionBy("country").orderBy(
+        F.col("lift").desc(), F.col("occurrences").desc(), F.col("text").asc())
+    return (
+        scored.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+        .select("country", "text", "occurrences", "lift", "rn")
+    )
+
+
+# Reference SQL (DuckDB, over the ``tweets`` table) for country_hashtag_lift.
+COUNTRY_HASHTAG_LIFT_SQL = """
+WITH p AS (
+  SELECT t.place.country AS country, h.text AS text, count(*) AS occurrences
+  FROM tweets t, UNNEST(t.entities.hashtags) AS x(h)
+  WHERE t.place.country IS NOT NULL AND h.text IS NOT NULL AND h.text <> ''
+  GROUP BY 1, 2),
+c AS (SELECT country, sum(occurrences) AS country_total FROM p GROUP BY 1),
+g AS (SELECT text, sum(occurrences) AS text_total FROM p GROUP BY 1),
+n AS (SELECT sum(occurrences) AS total FROM p),
+s AS (
+  SELECT p.country, p.text, p.occurrences,
+         (p.occurrences / c.country_total) / (g.text_total / n.total) AS lift
+  FROM p JOIN c USING (country) JOIN g USING (text) CROSS JOIN n
+  WHERE p.occurrences >= 5),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country
+                ORDER BY lift DESC, occurrences DESC, text ASC) AS INTEGER) AS rn FROM s)
+SELECT country, text, occurrences, lift, rn FROM r WHERE rn <= 3
+"""

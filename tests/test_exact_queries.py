@@ -17,6 +17,7 @@ CASES = [
     ("hashtag_daily_growth", hashtags.HASHTAG_DAILY_GROWTH_SQL, False),
     ("hashtag_first_seen", hashtags.HASHTAG_FIRST_SEEN_SQL, False),
     ("hashtag_cooccurrence", hashtags.HASHTAG_COOCCURRENCE_SQL, False),
+    ("country_hashtag_lift", hashtags.COUNTRY_HASHTAG_LIFT_SQL, False),
     ("mention_edges", mentions.MENTION_EDGES_SQL, False),
     ("mutual_mentions", mentions.MUTUAL_MENTIONS_SQL, False),
     ("top_mentioned_accounts", mentions.TOP_MENTIONED_ACCOUNTS_SQL, True),
