@@ -171,8 +171,10 @@ def country_hashtag_lift(t: DataFrame, min_count: int = 5, n: int = 3) -> DataFr
     scored = (
         pairs.where(F.col("occurrences") >= min_count)
         .join(per_country, "country").join(per_text, "text")
-        .withColumn("lift", (F.col("occurrences") / F.col("country_total"))
-                    / (F.col("text_total") / F.col("total")))
+        # The same ratio, arranged so that a tag used only in one country gets exactly
+        # total / country_total and such tags tie cleanly.
+        .withColumn("lift", (F.col("occurrences") / F.col("text_total"))
+                    / (F.col("country_total") / F.col("total")))
     )
     w = Window.partitionBy("country").orderBy(
         F.col("lift").desc(), F.col("occurrences").desc(), F.col("text").asc())
@@ -194,7 +196,7 @@ g AS (SELECT text, sum(occurrences) AS text_total FROM p GROUP BY 1),
 n AS (SELECT sum(occurrences) AS total FROM p),
 s AS (
   SELECT p.country, p.text, p.occurrences,
-         (p.occurrences / c.country_total) / (g.text_total / n.total) AS lift
+         (p.occurrences / g.text_total) / (c.country_total / n.total) AS lift
   FROM p JOIN c USING (country) JOIN g USING (text) CROSS JOIN n
   WHERE p.occurrences >= 5),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country
