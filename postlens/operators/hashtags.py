@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at, utc_date, utc_hour
 from postlens.functions.text import fold_label_udf
+from postlens.operators.analyses import duck_created_at
 from postlens.operators.ranking import top_k
 
 
@@ -98,13 +99,9 @@ def top_hashtags_folded(t: DataFrame, k: int = 10) -> DataFrame:
     return top_k(folded, "hashtags_count", "tag", k)
 
 
-def _parse(expr: str) -> str:
-    from postlens.operators.analyses import duck_created_at
-    return duck_created_at(expr)
-
 
 _DATED_HASHTAGS = f"""
-SELECT t.tweet_id, {_parse('t.created_at')} AS ts, h.text AS text
+SELECT t.tweet_id, {duck_created_at('t.created_at')} AS ts, h.text AS text
 FROM tweets t CROSS JOIN UNNEST(t.entities.hashtags) AS x(h)
 WHERE h.text IS NOT NULL AND h.text <> ''
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at, utc_date
+from postlens.operators.analyses import duck_created_at
 
 
 def verified_share_by_country(t: DataFrame) -> DataFrame:
@@ -79,10 +80,6 @@ def posts_by_place_type(t: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _parse(expr: str) -> str:
-    from postlens.operators.analyses import duck_created_at
-    return duck_created_at(expr)
-
 
 # Reference SQL (DuckDB, over the ``tweets`` and ``places`` tables).
 VERIFIED_SHARE_BY_COUNTRY_SQL = """
@@ -102,13 +99,13 @@ SELECT 'all', NULL, NULL, count(*) FROM tweets
 """
 
 DAILY_POSTS_BY_LANGUAGE_SQL = f"""
-WITH p AS (SELECT {_parse('created_at')} AS ts, lang FROM tweets)
+WITH p AS (SELECT {duck_created_at('created_at')} AS ts, lang FROM tweets)
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, lang, count(*) AS post_count
 FROM p WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 LATE_ARRIVALS_BY_DAY_SQL = f"""
-WITH p AS (SELECT {_parse('created_at')} AS ts, received_at FROM tweets),
+WITH p AS (SELECT {duck_created_at('created_at')} AS ts, received_at FROM tweets),
 d AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
              epoch_us(received_at) - epoch_us(ts) AS delay_us FROM p WHERE ts IS NOT NULL)
 SELECT day, count(*) AS rows,

@@ -8,6 +8,8 @@ tool can draw; the input is always an already aggregated, small result.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators import analyses
+
 MEAN_FOLLOWERS_SERIES = "Average Followers count of Verified Accounts By Languages"
 USERS_SERIES = "Users"
 
@@ -58,26 +60,22 @@ def line_series(df: DataFrame, x: str, value: str, series: str) -> DataFrame:
     )
 
 
-def _sql():
-    from postlens.operators import analyses as a
-    return a
-
 
 # Reference SQL (DuckDB, over the ``tweets`` table), built on the analyses' reference SQL.
 BAR_SERIES_SQL = f"""
 SELECT '{MEAN_FOLLOWERS_SERIES}' AS series, lang AS category, CAST(trunc(avg_followers_count) AS BIGINT) AS value
-FROM ({_sql().VERIFIED_FOLLOWERS_BY_LANGUAGE_SQL}) WHERE lang IS NOT NULL AND avg_followers_count IS NOT NULL
+FROM ({analyses.VERIFIED_FOLLOWERS_BY_LANGUAGE_SQL}) WHERE lang IS NOT NULL AND avg_followers_count IS NOT NULL
 ORDER BY value DESC, category ASC
 """
 
 GROUPED_BAR_SERIES_SQL = f"""
 SELECT text AS series, country AS category, hashtags_count AS value
-FROM ({_sql().TOP_HASHTAG_BY_COUNTRY_SQL}) WHERE country IS NOT NULL AND text IS NOT NULL
+FROM ({analyses.TOP_HASHTAG_BY_COUNTRY_SQL}) WHERE country IS NOT NULL AND text IS NOT NULL
 ORDER BY category
 """
 
 PIE_SHARES_SQL = f"""
-WITH k AS (SELECT text AS label, hashtags_count AS value FROM ({_sql().TOP_HASHTAGS_SQL})
+WITH k AS (SELECT text AS label, hashtags_count AS value FROM ({analyses.TOP_HASHTAGS_SQL})
            WHERE text IS NOT NULL AND hashtags_count IS NOT NULL)
 SELECT label, value, CASE WHEN sum(value) OVER () <> 0 THEN value / sum(value) OVER () END AS share
 FROM k ORDER BY value DESC, label ASC
@@ -85,5 +83,5 @@ FROM k ORDER BY value DESC, label ASC
 
 LINE_SERIES_SQL = f"""
 SELECT '{USERS_SERIES}' AS series, year AS x, user_count AS value
-FROM ({_sql().USERS_PER_YEAR_SQL}) ORDER BY x
+FROM ({analyses.USERS_PER_YEAR_SQL}) ORDER BY x
 """

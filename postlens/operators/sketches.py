@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at, utc_date
+from postlens.operators.analyses import duck_created_at
 from postlens.operators.authors import latest_delivery_lang
 
 # Relative standard deviation of the HyperLogLog++ distinct counts (1%).
@@ -116,10 +117,6 @@ def sample_posts_by_language(t: DataFrame, fraction: float = 0.01, seed: int = 4
     return latest_delivery_lang(t.where(keep))
 
 
-def _parse(expr: str) -> str:
-    from postlens.operators.analyses import duck_created_at
-    return duck_created_at(expr)
-
 
 # Reference SQL (DuckDB, over the ``tweets`` table) for the exact median.
 MEDIAN_FOLLOWERS_VERIFIED_BY_LANGUAGE_SQL = """
@@ -139,7 +136,7 @@ WHERE h.text IS NOT NULL AND h.text <> '' GROUP BY 1
 """
 
 EXACT_DISTINCT_HASHTAGS_PER_DAY_SQL = f"""
-WITH o AS (SELECT {_parse('t.created_at')} AS ts, h.text AS text
+WITH o AS (SELECT {duck_created_at('t.created_at')} AS ts, h.text AS text
            FROM tweets t, UNNEST(t.entities.hashtags) AS x(h)
            WHERE h.text IS NOT NULL AND h.text <> '')
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT text) AS tags

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.operators.analyses import VERIFIED_BY_COUNTRY_SQL
+
 FORMATS = ("parquet", "json", "csv")
 
 _CSV_OPTIONS = {
@@ -57,14 +59,10 @@ def round_trip(spark: SparkSession, df: DataFrame, folder: str, formats=FORMATS)
     return back
 
 
-def _verified_by_country_sql():
-    from postlens.operators.analyses import VERIFIED_BY_COUNTRY_SQL
-    return VERIFIED_BY_COUNTRY_SQL
-
 
 # Reference SQL (DuckDB, over the ``tweets`` table): verified_by_country once per format.
 ROUND_TRIP_VERIFIED_BY_COUNTRY_SQL = f"""
 SELECT f.format, r.country, r.verified_count
 FROM (VALUES ('parquet'), ('json'), ('csv')) AS f(format)
-CROSS JOIN ({_verified_by_country_sql()}) AS r
+CROSS JOIN ({VERIFIED_BY_COUNTRY_SQL}) AS r
 """
