@@ -55,26 +55,55 @@ def approx_follower_quantiles_by_language(t: DataFrame) -> DataFrame:
     )
 
 
-def _covers(pos):
-    """A distinct value with running count ``upto`` covers 0-based positions upto-c .. upto-1."""
-    return (F.col("upto") - F.col("c") <= pos) & (pos <= F.col("upto") - 1)
+def _covers(pos, upto: str = "upto", count: str = "c"):
+    """A run of ``count`` values ending at running count ``upto`` covers 0-based
+    positions upto - count .. upto - 1."""
+    return (F.col(upto) - F.col(count) <= pos) & (pos <= F.col(upto) - 1)
 
 
-def exact_median(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Exact median of ``value`` per ``group``; the mean of the two middle values when even.
+def _log_bucket(v):
+    """A bucket number that never decreases as the integer ``v`` grows; buckets are
+    about 1% wide on a log scale, so there are at most a few thousand of them."""
+    x = v.cast("double")
+    up = F.floor(F.log2(F.lit(1.0) + x) * 64)
+    down = -F.floor(F.log2(F.lit(1.0) - x) * 64) - 1
+    return F.when(v >= 0, up).otherwise(down).cast("long")
+
 
-    Values are first counted per (group, value), so a group's window holds one row per
-    distinct value, however many rows share it; a running count then finds the one or
-    two middle positions.
+def exact_median(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Exact median of the integer ``value`` per ``group`` (null a group); the mean of
+    the two middle values when the group size is even.
+
+    Two passes keep every window small however large a group is. Values are counted
+    per (group, value) and the counts summed into logarithmic buckets; a running count
+    over a group's buckets (a few thousand rows at most) finds the one or two buckets
+    that hold the middle positions. Only the distinct values of those buckets are then
+    ranked, starting from the count of everything below the bucket.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = (
-        counts.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("n", F.sum("c").over(Window.partitionBy(group)))
+    counts = (
+        df.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("b", _log_bucket(F.col(value)))
+    )
+    by_bucket = Window.partitionBy(group).orderBy("b")
+    buckets = (
+        counts.groupBy(group, "b").agg(F.sum("c").alias("bc"))
+        .withColumn("bupto", F.sum("bc").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("n", F.sum("bc").over(Window.partitionBy(group)))
     )
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
+    chosen = buckets.where(_covers(lo, "bupto", "bc") | _covers(hi, "bupto", "bc")).select(
+        F.col(group).alias("_g"), F.col("b").alias("_b"), "bupto", "bc", "n")
+    # Null-safe on the group: a null group is a group of its own.
+    matched = counts.join(
+        chosen, F.col(group).eqNullSafe(F.col("_g")) & (F.col("b") == F.col("_b"))
+    ).drop("_g", "_b")
+    in_bucket = Window.partitionBy(group, "b").orderBy(value)
+    ranked = matched.withColumn(
+        "upto",
+        F.col("bupto") - F.col("bc")
+        + F.sum("c").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    )
     return (
         ranked.where(_covers(lo) | _covers(hi))
         .groupBy(group)

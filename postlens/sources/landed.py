@@ -53,13 +53,17 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     v = F.col(value)
     syntax = F.from_json(v, _SYNTAX_SCHEMA, _PARSE_OPTIONS)
     parsed = F.from_json(v, LANDED_LINE_SCHEMA, _PARSE_OPTIONS)
+    flagged = F.col("j")[CORRUPT_COLUMN].isNotNull()
+    # The syntax-only parse runs just for lines the typed parse flagged (a small share),
+    # to tell a malformed line from a well-formed one with a wrong-typed field.
     return (
         lines.withColumn("j", parsed)
         .withColumn(
             "kind",
             F.when(is_blank(v), F.lit(BLANK))
-            .when(~starts_object(v) | syntax[CORRUPT_COLUMN].isNotNull(), F.lit(MALFORMED))
-            .when(F.col("j")[CORRUPT_COLUMN].isNotNull(), F.lit(MISTYPED))
+            .when(~starts_object(v), F.lit(MALFORMED))
+            .when(flagged & syntax[CORRUPT_COLUMN].isNotNull(), F.lit(MALFORMED))
+            .when(flagged, F.lit(MISTYPED))
             .when(F.col("j.delete").isNotNull(), F.lit(DELETE))
             .when(F.col("j.limit").isNotNull(), F.lit(LIMIT))
             .when(F.col("j.id").isNotNull(), F.lit(POST))

@@ -87,3 +87,21 @@ def test_stratified_sample(spark, sf):
         assert abs(got.get(lang, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1, lang
     again = sorted(r.tweet_id for r in jobs.sample_posts_by_language(spark, sf_dir(sf)).collect())
     assert again == sorted(ids)
+
+
+def test_exact_median_across_buckets(spark):
+    import random
+    import statistics
+
+    rng = random.Random(5)
+    # Made-up values spread over many magnitudes, negatives and heavy repeats.
+    rows = [("wide", rng.choice([0, 1, 7, 10**6]) if rng.random() < 0.3 else int(10 ** rng.uniform(0, 9)))
+            for _ in range(3001)]
+    rows += [("neg", v) for v in (-5, -3, -3, 2, 8, 10**12)]
+    rows += [(None, v) for v in (4, 4, 4, 5)]
+    df = spark.createDataFrame(rows, "g STRING, v BIGINT")
+    got = dict(sketches.exact_median(df, "g", "v", "m").collect())
+    want = {}
+    for g in {r[0] for r in rows}:
+        want[g] = float(statistics.median([v for k, v in rows if k == g]))
+    assert got == want
