@@ -10,7 +10,8 @@ only the per-node values (one row per node) are shuffled each round. A lost cach
 block is rebuilt from the edge table's short lineage. Per-node values are
 checkpointed every round to the cluster's checkpoint folder (``spark.checkpoint.dir``):
 this cuts the lineage that would otherwise grow with the number of rounds, and a lost
-executor recomputes at most one round.
+executor recomputes at most one round. (Caching rounds instead does not work: each
+round's plan refers to the previous one twice, so uncut plans double every round.)
 """
 
 from pyspark import StorageLevel
