@@ -1,7 +1,7 @@
 """Author-level views of the post archive: deduplicated posts, profiles, activity.
 
 Unlike the standard analyses, these count people or distinct posts: repeated
-deliveries of one post count once wherever a contract says "distinct".
+deliveries of one post count once wherever a result is described as "distinct".
 """
 
 from pyspark.sql import DataFrame, Window

@@ -30,7 +30,7 @@ REPORT_POST_SCHEMA = T.StructType([
 ])
 
 # The full layout of a landed line: a post, a deletion notice or a rate-limit notice.
-# Only the fields whose type is part of the post contract are strictly typed (post id,
+# Only the fields whose type the post layout fixes are strictly typed (post id,
 # author id, follower count, verified flag, the place and author objects, and the two
 # entity lists); everything else is read as text so that an odd value elsewhere does
 # not mark the whole line corrupt.
