@@ -21,7 +21,7 @@ from postlens.functions.dates import parse_created_at, utc_hour
 from postlens.operators.authors import sessions_from_posts
 from postlens.operators.ranking import top_n_per_group
 from postlens.sources.landed import BLANK, MALFORMED, MISTYPED, POST, parse_lines
-from postlens.streaming.sinks import BatchLog, latest_per_key, read_log
+from postlens.streaming.sinks import BatchLog, compact, current_rows, read_log
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -59,6 +59,19 @@ def _update_log(agg: DataFrame, work: str, name: str, trigger: dict):
 
 # -- running counts over the post stream ---------------------------------------------
 
+UPDATE_LOGS = {
+    "language_counts": ["lang"],
+    "verified_split": [],
+    "country_hashtag_counts": ["country", "text"],
+    "hourly_hashtag_counts": ["hour_start", "text"],
+}
+
+
+def compact_logs(spark: SparkSession, work: str) -> dict[str, int | None]:
+    """Snapshot every update-mode result under ``work``; see ``sinks.compact``."""
+    return {name: compact(spark, _folder(work, name), keys) for name, keys in UPDATE_LOGS.items()}
+
+
 def run_language_counts(spark: SparkSession, source: str, work: str, trigger=AVAILABLE_NOW):
     """Posts per language (null a group), every row counted once, however late."""
     counts = read_stream(spark, source).groupBy("lang").agg(F.count(F.lit(1)).alias("post_count"))
@@ -66,10 +79,10 @@ def run_language_counts(spark: SparkSession, source: str, work: str, trigger=AVA
 
 
 def language_counts(spark: SparkSession, work: str) -> DataFrame:
-    log = read_log(spark, _folder(work, "language_counts"))
-    if log is None:
+    rows = current_rows(spark, _folder(work, "language_counts"), ["lang"])
+    if rows is None:
         return spark.createDataFrame([], "lang STRING, post_count BIGINT")
-    return latest_per_key(log, ["lang"])
+    return rows
 
 
 def run_verified_split(spark: SparkSession, source: str, work: str, trigger=AVAILABLE_NOW):
@@ -82,11 +95,10 @@ def run_verified_split(spark: SparkSession, source: str, work: str, trigger=AVAI
 
 def verified_split(spark: SparkSession, work: str) -> DataFrame:
     """Two rows, ``status, tweet_count``, zero when nothing has arrived."""
-    log = read_log(spark, _folder(work, "verified_split"))
-    zero = spark.createDataFrame([(0, 0, -1)], "verified BIGINT, unverified BIGINT, batch_id INT")
-    log = zero if log is None else log.select("verified", "unverified", "batch_id").unionByName(zero)
-    latest = latest_per_key(log, [])
-    return latest.select(F.expr(
+    rows = current_rows(spark, _folder(work, "verified_split"), [])
+    if rows is None:
+        rows = spark.createDataFrame([(0, 0)], "verified BIGINT, unverified BIGINT")
+    return rows.select(F.expr(
         "stack(2, 'verified', verified, 'unverified', unverified) AS (status, tweet_count)"))
 
 
@@ -102,10 +114,9 @@ def run_country_hashtag_counts(spark: SparkSession, source: str, work: str, trig
 
 def top_hashtag_by_country(spark: SparkSession, work: str, n: int = 1) -> DataFrame:
     """Each country's leading hashtag from the current counts."""
-    log = read_log(spark, _folder(work, "country_hashtag_counts"))
-    if log is None:
+    counts = current_rows(spark, _folder(work, "country_hashtag_counts"), ["country", "text"])
+    if counts is None:
         return spark.createDataFrame([], "country STRING, text STRING, hashtags_count BIGINT, rn INT")
-    counts = latest_per_key(log, ["country", "text"])
     return top_n_per_group(counts, "country", "hashtags_count", "text", n)
 
 
@@ -124,10 +135,9 @@ def run_hourly_hashtag_counts(spark: SparkSession, source: str, work: str, trigg
 
 def trending_hashtags(spark: SparkSession, work: str, k: int = 3) -> DataFrame:
     """The k most used hashtags of every hour: ``hour_start, rn, text, occurrences``."""
-    log = read_log(spark, _folder(work, "hourly_hashtag_counts"))
-    if log is None:
+    counts = current_rows(spark, _folder(work, "hourly_hashtag_counts"), ["hour_start", "text"])
+    if counts is None:
         return spark.createDataFrame([], "hour_start TIMESTAMP, rn INT, text STRING, occurrences BIGINT")
-    counts = latest_per_key(log, ["hour_start", "text"])
     return top_n_per_group(counts, "hour_start", "occurrences", "text", k).select(
         "hour_start", "rn", "text", "occurrences")
 

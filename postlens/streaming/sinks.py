@@ -44,3 +44,40 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *(F.col(f"v.{c}").alias(c) for c in values))
 
+
+
+def _snapshots(folder: str) -> str:
+    return f"{folder.rstrip('/')}.snapshots"
+
+
+def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+    """The latest row per key of an update-mode batch log, reading the newest snapshot
+    (see ``compact``) plus only the batches written after it."""
+    log = read_log(spark, folder)
+    if log is None:
+        return None
+    try:
+        snaps = spark.read.parquet(_snapshots(folder))
+    except AnalysisException:  # never compacted
+        return latest_per_key(log, keys)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.where(F.col("upto") == upto).drop("upto")
+    # batch_id is the log's partition column, so older batches are pruned, not read.
+    return latest_per_key(base.unionByName(log.where(F.col(BATCH) > upto)), keys)
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str]) -> int | None:
+    """Fold every batch written so far into a snapshot; returns the last batch folded.
+
+    Readers then skip the folded batches, so reading stays proportional to the number
+    of keys and recent batches rather than to the stream's whole history. Run it
+    between micro-batches or from a separate schedule; it only adds a snapshot.
+    """
+    log = read_log(spark, folder)
+    if log is None:
+        return None
+    upto = log.agg(F.max(BATCH)).first()[0]
+    rows = current_rows(spark, folder, keys)
+    rows.withColumn(BATCH, F.lit(upto)).write.mode("overwrite").parquet(
+        f"{_snapshots(folder)}/upto={upto}")
+    return upto

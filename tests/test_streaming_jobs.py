@@ -39,6 +39,7 @@ def test_counts_survive_a_restart(spark):
     streams.run_language_counts(spark, source, work)
     streams.run_verified_split(spark, source, work)
     streams.run_country_hashtag_counts(spark, source, work)
+    assert streams.compact_logs(spark, work)["language_counts"] == 0
     land(spark, second, source)
     streams.run_language_counts(spark, source, work)
     streams.run_verified_split(spark, source, work)
@@ -48,6 +49,9 @@ def test_counts_survive_a_restart(spark):
     assert dict(streams.verified_split(spark, work).collect()) == {"verified": 2, "unverified": 1}
     leaders = {r.country: (r.text, r.hashtags_count) for r in streams.top_hashtag_by_country(spark, work).collect()}
     assert leaders == {"X": ("a", 4), "Y": ("b", 1)}
+    streams.compact_logs(spark, work)  # a second snapshot changes no result
+    assert dict(streams.language_counts(spark, work).collect()) == {"en": 3, None: 1}
+    assert dict(streams.verified_split(spark, work).collect()) == {"verified": 2, "unverified": 1}
 
 
 def test_hourly_counts_side_late_rows_and_read_open_hours(spark):
@@ -77,3 +81,8 @@ def test_batch_log_replay_overwrites(spark):
     log = read_log(spark, folder)
     assert log.count() == 2
     assert dict(latest_per_key(log, ["lang"]).collect()) == {"en": 2}
+
+
+def test_empty_verified_split_has_two_zero_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    assert dict(streams.verified_split(spark, work).collect()) == {"verified": 0, "unverified": 0}
