@@ -90,3 +90,16 @@ def test_json_files_read_like_landed_lines(spark):
     _same(files, report.report_posts(sample_lines(spark)))
     inferred = read_post_json(spark, folder, schema=False)
     assert "_corrupt_record" in inferred.columns and "user" in inferred.columns
+
+
+def test_report_command_line(spark):
+    from tests.test_landing import SAMPLE_LINES
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(folder, "collector-1.jsonl"), "w", encoding="utf-8") as f:
+        f.write("\n".join(SAMPLE_LINES) + "\n")
+    out = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
+    report.main(["--input", folder, "--output", out, "--tz", "America/Chicago"])
+    manifest = spark.read.parquet(f"{out}/manifest").orderBy("position").collect()
+    assert [r.analysis for r in manifest] == list(report.ANALYSES)
+    assert spark.read.parquet(f"{out}/record_count").first()[0] == 15
