@@ -121,3 +121,35 @@ def test_folding_rules():
     assert _fold("Café") == _fold("Café")
     assert _fold("Ｓｐａｒｋ") == "spark"
     assert _fold("   ") is None
+
+
+def test_empty_input(spark, tweets):
+    empty = tweets.limit(0)
+    for analysis in TEN:
+        rows = analysis(empty).collect()
+        if analysis is analyses.verified_split:
+            assert sorted(map(tuple, rows)) == [("unverified", 0), ("verified", 0)]
+        else:
+            assert rows == [], analysis.__name__
+
+
+def test_sparse_input_keeps_zero_null_groups(tweets):
+    untagged = tweets.withColumn("place", F.lit(None).cast(tweets.schema["place"].dataType))
+    assert [tuple(r) for r in analyses.top_countries(untagged).collect()] == [(None, 0)]
+    assert analyses.top_hashtag_by_country(untagged).count() == 0
+    no_lang = tweets.withColumn("lang", F.lit(None).cast("string"))
+    assert [tuple(r) for r in analyses.top_languages(no_lang).collect()] == [(None, 0)]
+    winners = analyses.top_language_by_country(no_lang).collect()
+    assert winners and all(r.lang is None and r.lang_count == 0 for r in winners)
+
+
+def test_report_over_blank_lines(spark):
+    import tempfile
+
+    from postlens.plans import report
+
+    lines = spark.createDataFrame([("",), ("  ",)], "value STRING")
+    manifest = report.run_report(spark, lines, tempfile.mkdtemp(prefix="report-")).collect()
+    counts = {r.analysis: r.row_count for r in manifest}
+    assert counts["verified_split"] == 2
+    assert all(n == 0 for name, n in counts.items() if name != "verified_split")
