@@ -111,11 +111,15 @@ def users_per_year(t: DataFrame, tz: str = "UTC") -> DataFrame:
     """Posts with a non-null author id by the year the author's account was created.
 
     The year is taken in ``tz``; unreadable dates are dropped; ascending by year.
+    Posts are first counted per creation text, which repeats on every post of an
+    author, so the text is parsed once per distinct value rather than once per post.
     """
-    year = zoned_year(parse_created_at(F.col("user.created_at")), tz).alias("year")
+    per_text = t.groupBy(F.col("user.created_at").alias("created_at")).agg(
+        F.count("user.id").alias("n"))
+    year = zoned_year(parse_created_at(F.col("created_at")), tz).alias("year")
     return (
-        t.groupBy(year)
-        .agg(F.count("user.id").alias("user_count"))
+        per_text.groupBy(year)
+        .agg(F.sum("n").cast("long").alias("user_count"))
         .where(F.col("year").isNotNull())
         .orderBy("year")
     )

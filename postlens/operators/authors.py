@@ -91,11 +91,18 @@ def most_active_authors(t: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_authors_per_year(t: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Distinct authors by account-creation year (people, not posts), ascending by year."""
-    year = zoned_year(parse_created_at(F.col("user.created_at")), tz)
-    return (
+    """Distinct authors by account-creation year (people, not posts), ascending by year.
+
+    The creation text is parsed once per distinct (text, author) pair, not per post.
+    """
+    pairs = (
         t.where(F.col("user.id").isNotNull())
-        .select(year.alias("year"), F.col("user.id").alias("user_id"))
+        .select(F.col("user.created_at").alias("created_at"), F.col("user.id").alias("user_id"))
+        .distinct()
+    )
+    year = zoned_year(parse_created_at(F.col("created_at")), tz)
+    return (
+        pairs.select(year.alias("year"), "user_id")
         .where(F.col("year").isNotNull())
         .groupBy("year")
         .agg(F.count_distinct("user_id").alias("author_count"))
