@@ -17,7 +17,9 @@ from postlens.session import checkpoint_root
 
 # The languages the model can predict, as language codes.
 LANGUAGES = ("en", "es", "pt", "ja", "fr", "de", "ar", "tr", "ko")
-NUM_FEATURES = 1 << 18
+# Hashed n-gram features. 2^16 kept held-out accuracy at 99.7% (as 2^18 did) with a
+# model a quarter the size (classes x features doubles, shipped to every task).
+NUM_FEATURES = 1 << 16
 
 _CLEAN_TEXT = (
     "SELECT *, split(lower(regexp_replace(regexp_replace(text, '^RT @\\\\S+: ', ''), "

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.ml.language import LANGUAGES
 from postlens.operators.hashtags import hashtag_pairs
+from postlens.session import checkpoint_root
 
 LANG_VALUES = (*LANGUAGES, "und", "none")
 PARTNER_BUCKETS = 32
@@ -54,7 +55,9 @@ def feature_columns() -> list[str]:
 
 def cluster_tags(t: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """``text, topic, occurrences`` for every non-empty hashtag text."""
-    profiles = tag_profiles(t)
+    checkpoint_root(t.sparkSession)
+    # Fitting the scaler, fitting k-means and assigning topics all read the profiles.
+    profiles = tag_profiles(t).checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_columns(), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
