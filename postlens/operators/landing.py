@@ -16,6 +16,7 @@ from postlens.sources.landed import (
     MISTYPED,
     is_blank,
     parse_lines,
+    read_landed_files,
     starts_object,
 )
 
@@ -138,3 +139,8 @@ def discover_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
     parsed = spark.range(0).select(F.from_json(F.lit(None).cast("string"), struct_ddl).alias("s"))
     leaves = list(_leaves(parsed.schema["s"].dataType, ""))
     return spark.createDataFrame(leaves, out_schema)
+
+
+def discover_file_schema(spark: SparkSession, path: str) -> DataFrame:
+    """``discover_schema`` over landed ``.jsonl`` files (a file, folder or glob)."""
+    return discover_schema(spark, read_landed_files(spark, path))

@@ -197,3 +197,10 @@ def test_discover_schema(spark, which):
     want = expected_schema([r.value for r in lines.collect()])
     got = sorted(tuple(r) for r in landing.discover_schema(spark, lines).collect())
     assert got == want
+
+
+def test_discover_schema_from_files(spark, tmp_path):
+    (tmp_path / "collector-1.jsonl").write_text("\n".join(SAMPLE_LINES[:8]) + "\n", encoding="utf-8")
+    (tmp_path / "collector-2.jsonl").write_text("\n".join(SAMPLE_LINES[8:]) + "\n", encoding="utf-8")
+    got = sorted(tuple(r) for r in landing.discover_file_schema(spark, str(tmp_path)).collect())
+    assert got == expected_schema(SAMPLE_LINES)
