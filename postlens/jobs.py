@@ -371,3 +371,11 @@ def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_hashtag_lift(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.country_hashtag_lift(read_tweets(spark, folder))
+
+
+def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.retweet_cascades(read_tweets(spark, folder))
+
+
+def country_posting_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return rollups.country_posting_hours(read_tweets(spark, folder))

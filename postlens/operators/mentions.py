@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import parse_created_at
+from postlens.operators.analyses import duck_created_at
 from postlens.operators.ranking import top_k
 
 
@@ -91,3 +93,50 @@ TOP_RETWEETED_POSTS_SQL = """
 SELECT retweeted_id, count(DISTINCT tweet_id) AS retweet_count FROM tweets
 WHERE retweeted_id IS NOT NULL GROUP BY 1 ORDER BY retweet_count DESC, retweeted_id ASC LIMIT 10
 """
+
+
+def retweet_cascades(t: DataFrame) -> DataFrame:
+    """How far and how long each retweeted post spread.
+
+    One row per retweeted post id: ``retweet_count`` (distinct retweets),
+    ``retweeting_authors`` (distinct non-null authors of those retweets), ``posted_at``
+    (the original's earliest readable post time, null when the original is not in the
+    archive), ``last_retweet_at`` and ``spread_hours`` between the two.
+
+    Retweets are aggregated per original before the join, so a post retweeted millions
+    of times is one row on the join, not a hot key.
+    """
+    ts = parse_created_at(F.col("created_at"))
+    spread = (
+        t.where(F.col("retweeted_id").isNotNull())
+        .groupBy("retweeted_id")
+        .agg(
+            F.count_distinct("tweet_id").alias("retweet_count"),
+            F.count_distinct("user.id").alias("retweeting_authors"),
+            F.max(ts).alias("last_retweet_at"),
+        )
+    )
+    originals = t.select(F.col("tweet_id").alias("retweeted_id"), ts.alias("ts")).groupBy(
+        "retweeted_id").agg(F.min("ts").alias("posted_at"))
+    hours = (F.unix_micros("last_retweet_at") - F.unix_micros("posted_at")) / 3.6e9
+    return (
+        spread.join(originals, "retweeted_id", "left")
+        .select("retweeted_id", "retweet_count", "retweeting_authors", "posted_at",
+                "last_retweet_at", hours.alias("spread_hours"))
+    )
+
+
+# Reference SQL (DuckDB, over the ``tweets`` table) for retweet_cascades.
+RETWEET_CASCADES_SQL = f"""
+WITH r AS (
+  SELECT retweeted_id, count(DISTINCT tweet_id) AS retweet_count,
+         count(DISTINCT t."user".id) AS retweeting_authors,
+         max({duck_created_at('t.created_at')}) AS last_retweet_at
+  FROM tweets t WHERE retweeted_id IS NOT NULL GROUP BY 1),
+o AS (SELECT tweet_id AS retweeted_id, min({duck_created_at('t.created_at')}) AS posted_at
+      FROM tweets t GROUP BY 1)
+SELECT r.retweeted_id, r.retweet_count, r.retweeting_authors,
+       o.posted_at AT TIME ZONE 'UTC' AS posted_at, r.last_retweet_at AT TIME ZONE 'UTC' AS last_retweet_at,
+       (epoch_us(r.last_retweet_at) - epoch_us(o.posted_at)) / 3.6e9 AS spread_hours
+FROM r LEFT JOIN o USING (retweeted_id)
+"""

@@ -1,6 +1,6 @@
 """Multi-level counts, shares and per-day delivery statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_created_at, utc_date
@@ -120,3 +120,40 @@ SELECT p.place_type, p.country_code, count(*) AS post_count
 FROM tweets t LEFT JOIN places p ON p.place_id = t.place.id
 WHERE t.place.id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def country_posting_hours(t: DataFrame) -> DataFrame:
+    """Daily rhythm per country: posts by UTC hour of day of the post time.
+
+    One row per (country, hour 0-23) with posts: ``post_count``, ``share`` of the
+    country's posts with a readable time, and ``is_peak`` for the country's busiest
+    hour (ties to the earliest). Posts without a country or readable time are left out.
+    """
+    ts = parse_created_at(F.col("created_at"))
+    hourly = (
+        t.where(F.col("place.country").isNotNull())
+        .select(F.col("place.country").alias("country"),
+                F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int").alias("hour"))
+        .where(F.col("hour").isNotNull())
+        .groupBy("country", "hour").agg(F.count(F.lit(1)).alias("post_count"))
+    )
+    # At most 24 rows per country, so these windows stay small.
+    per_country = Window.partitionBy("country")
+    ranked = Window.partitionBy("country").orderBy(F.col("post_count").desc(), F.col("hour").asc())
+    return (
+        hourly.withColumn("share", F.col("post_count") / F.sum("post_count").over(per_country))
+        .withColumn("is_peak", F.row_number().over(ranked) == 1)
+    )
+
+
+# Reference SQL (DuckDB, over the ``tweets`` table) for country_posting_hours.
+COUNTRY_POSTING_HOURS_SQL = f"""
+WITH p AS (SELECT t.place.country AS country,
+                  CAST(hour(({duck_created_at('t.created_at')}) AT TIME ZONE 'UTC') AS INTEGER) AS hour
+           FROM tweets t WHERE t.place.country IS NOT NULL),
+h AS (SELECT country, hour, count(*) AS post_count FROM p WHERE hour IS NOT NULL GROUP BY 1, 2)
+SELECT country, hour, post_count,
+       post_count / sum(post_count) OVER (PARTITION BY country) AS share,
+       row_number() OVER (PARTITION BY country ORDER BY post_count DESC, hour ASC) = 1 AS is_peak
+FROM h
+"""

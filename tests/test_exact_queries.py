@@ -18,6 +18,8 @@ CASES = [
     ("hashtag_first_seen", hashtags.HASHTAG_FIRST_SEEN_SQL, False),
     ("hashtag_cooccurrence", hashtags.HASHTAG_COOCCURRENCE_SQL, False),
     ("country_hashtag_lift", hashtags.COUNTRY_HASHTAG_LIFT_SQL, False),
+    ("retweet_cascades", mentions.RETWEET_CASCADES_SQL, False),
+    ("country_posting_hours", rollups.COUNTRY_POSTING_HOURS_SQL, False),
     ("mention_edges", mentions.MENTION_EDGES_SQL, False),
     ("mutual_mentions", mentions.MUTUAL_MENTIONS_SQL, False),
     ("top_mentioned_accounts", mentions.TOP_MENTIONED_ACCOUNTS_SQL, True),
