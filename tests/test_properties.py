@@ -153,3 +153,22 @@ def test_report_over_blank_lines(spark):
     counts = {r.analysis: r.row_count for r in manifest}
     assert counts["verified_split"] == 2
     assert all(n == 0 for name, n in counts.items() if name != "verified_split")
+
+
+def test_other_operators_survive_repartitioning(spark):
+    from postlens.operators import authors, mentions, rollups, sketches
+
+    t = read_tweets(spark, sf_dir("odd"))
+    shuffled = t.repartition(11)
+    operators = [
+        authors.dedup_posts, authors.author_latest_profile, authors.most_active_authors,
+        authors.distinct_authors_per_year, authors.author_sessions,
+        hashtags.hashtag_first_seen, hashtags.hashtag_daily_growth, hashtags.country_hashtag_lift,
+        mentions.mention_edges, mentions.top_mentioned_accounts, mentions.retweet_cascades,
+        rollups.language_country_rollup, rollups.country_posting_hours,
+        sketches.median_followers_verified_by_language, sketches.sample_posts_by_language,
+    ]
+    for op in operators:
+        a = sorted(spark_rows(op(t)), key=repr)
+        b = sorted(spark_rows(op(shuffled)), key=repr)
+        assert a == b, op.__name__
