@@ -17,6 +17,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_text_results(docs: DataFrame, function: Callable[[list[str | None]], dict], schema: str,
+                      keep: list[str] | None = None, rows: int = 500) -> DataFrame:
+    """``docs`` with the columns that ``function`` makes from lists of up to ``rows`` texts.
+
+    ``keep`` names the input columns to return (all by default); a new column replaces an
+    input column of the same name.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    new = StructType.fromDDL(schema)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    source = docs.select(*kept, F.col("text").alias("_text"))
+    result = StructType(source.schema.fields[:-1] + new.fields)
+    made = to_arrow_schema(new)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, rows):
+                batch = whole.slice(low, rows)
+                columns = function(batch.column(len(kept)).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    batch.columns[:-1] + [pa.array(columns[f.name], f.type) for f in made],
+                    names=result.names)
+
+    return source.mapInArrow(run, result)
+
+
 def map_columns(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` for functions that yield dicts of equally long columns."""

@@ -48,8 +48,9 @@ class TextEncoder:
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         free = iter(range(256, 512))
         self.signs = {b: b if b in plain else next(free) for b in range(256)}
+        space = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
         self.split = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+").findall
+            rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{space}\p{{L}}\p{{N}}]+").findall
         self.special = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
         self.encode_whole = tokenizer.encode
         self.known: dict[bytes, bytes] = {}
@@ -59,7 +60,7 @@ class TextEncoder:
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            signs = part if part.isascii() else part.encode().decode("latin-1").translate(self.signs)
+            signs = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.signs)
             ids = self.parts[part] = b"".join([self.raw[t.id] for t in self.tokenize(signs)])
         return ids
 
@@ -67,8 +68,8 @@ class TextEncoder:
         text = word.decode()
         if "<|" in text and any(s in text for s in self.special):
             ids = b"".join([self.raw[k] for k in self.encode_whole(text, add_special_tokens=False).ids])
-        elif text.isalpha() and (text.isascii() or "Σ" not in text and is_normalized("NFC", text)):
-            ids = self._part(text.lower())
+        elif (low := text.lower()).isalpha() and (text.isascii() or "Σ" not in text and is_normalized("NFC", text)):
+            ids = self._part(low)
         else:
             text = text if text.isascii() else self.normalize(text)
             ids = b"".join([self._part(part) for part in self.split(text)])
