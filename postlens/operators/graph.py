@@ -15,7 +15,7 @@ round's plan refers to the previous one twice, so uncut plans double every round
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.session import checkpoint_root
@@ -86,37 +86,45 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Undirected components of ``src, dst`` edges: ``user_id, component_id, component_size``.
 
-    Every node starts labelled with its own id and repeatedly takes the smallest label
-    among itself and its neighbours; the labels stop changing after at most the
-    graph's diameter rounds, and each component is then labelled by its smallest id.
-    Labels only ever decrease, so the loop ends; it runs until no label changes.
+    Each round contracts the graph: every node joins the neighbour (or itself) that comes
+    first in a hashed order drawn anew for the round, then the one that neighbour joined,
+    and edges inside a merged node disappear. A long chain shrinks by a constant factor a
+    round, and a hub with all its leaves becomes one node at once. Minima are combined
+    map-side, and a hub's edges are only ever joined with one row per node, which adaptive
+    execution splits over tasks. ``component_id`` is the component's smallest node.
     """
     checkpoint_root(spark)
     pairs = edges.select("src", "dst")
-    both = _partitioned_by(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct(),
-        "src",
-    )
     nodes = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id"))).distinct()
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
-    changed = 1
-    while changed:
-        offered = (
-            both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
+    links = _checkpoint(pairs.where(F.col("src") != F.col("dst"))
+                        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    round_no = 0
+    while not links.isEmpty():
+        def place(node: str, seed: int = round_no) -> Column:
+            return F.struct(F.xxhash64(F.lit(seed), node).alias("h"), F.col(node).alias("node"))
+
+        first = (
+            links.select("src", place("dst").alias("to"))
+            .union(links.select(F.col("dst").alias("src"), place("src").alias("to")))
+            .groupBy("src").agg(F.min("to").alias("to"))
+            .select("src", F.least("to", place("src"))["node"].alias("to"))
         )
-        new = _checkpoint(
-            labels.join(offered, "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        )
-        changed = new.where(F.col("changed")).count()
-        labels = new.drop("changed")
-    both.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size")
+        first = _checkpoint(first)
+        joins = _checkpoint(first.join(first.select(F.col("src").alias("to"), F.col("to").alias("next")), "to")
+                            .select("src", F.col("next").alias("to")))
+        links = _checkpoint(
+            links.join(joins.withColumnRenamed("to", "a"), "src").drop("src")
+            .join(joins.select(F.col("src").alias("dst"), F.col("to").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+        labels = _checkpoint(
+            labels.join(joins.select(F.col("src").alias("label"), "to"), "label", "left")
+            .select("id", F.coalesce("to", "label").alias("label")))
+        round_no += 1
+    sizes = labels.groupBy("label").agg(
+        F.min("id").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(F.col("id").alias("user_id"), "component_id", "component_size")
 
 
 def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 100) -> DataFrame:
