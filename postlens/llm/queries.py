@@ -52,9 +52,10 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(text(F.col("base")), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(text(F.col("base")), 256).alias("base_sha256"),
                         text(F.concat("base", "added")).alias("spans"), F.size("added").alias("n_added"))
 
 
