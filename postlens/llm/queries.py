@@ -14,8 +14,10 @@ from postlens.llm import (
     languages,
     licenses,
     mixing,
+    neighbour_graph,
     packing,
     personal_data,
+    repeats,
     simhash,
     token_counts,
 )
@@ -82,6 +84,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, folder), keep=["doc_id"])
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the 5 others nearest by cosine that a neighbour graph finds."""
+    return neighbour_graph.nearest_neighbours(embeddings(spark, folder), F.pmod("vec_id", F.lit(50)) == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left when strings of 50 bytes from earlier documents are cut."""
+    return repeats.remove_repeats(documents(spark, folder))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     grouped = simhash.group_near_copies(documents(spark, folder))
