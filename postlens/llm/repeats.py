@@ -26,8 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.frames import checkpointed
-
 ANCHOR = 20
 LAST = np.iinfo(np.int64).max
 BASE = 0x9E3779B97F4A7C15
@@ -180,6 +178,16 @@ def _all(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
+def _by_place(docs: np.ndarray) -> bytes:
+    """Ids byte by byte, all first bytes first: most are alike further on, so the shuffle compresses them away."""
+    return docs.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_places(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view("<i8").ravel()
+
+
 HEARD = "chunk int, content binary, first binary, last binary, doc binary, mixed binary"
 
 
@@ -217,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20
             own = bucket == k
             rows.append({"chunk": key[0].as_py(), "bucket": k, "content": found["content"][own].tobytes(),
                          "anchor": (found["anchor"][own] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                         "doc": found["doc"][own].tobytes()})
+                         "doc": _by_place(found["doc"][own])})
         return pa.Table.from_pylist(rows, pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), (
             "content", pa.binary()), ("anchor", pa.binary()), ("doc", pa.binary())]))
 
@@ -236,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20
 
     def compare(table: pa.Table) -> pa.Table:
         """Tells each chunk of pieces that a smaller document has whole, and of anchors with different pieces."""
-        content, anchor, doc = _all(table, "content", "<u8"), _all(table, "anchor", "<u4"), _all(table, "doc", "<i8")
+        content, anchor, doc = _all(table, "content", "<u8"), _all(table, "anchor", "<u4"), _from_places(table["doc"])
         chunk = np.repeat(table["chunk"].to_numpy(), [len(x.as_py()) // 8 for x in table["content"]])
         order = np.lexsort((content, anchor))
         content, anchor, doc, chunk = content[order], anchor[order], doc[order], chunk[order]
@@ -334,7 +342,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20
 
     chunks = source.groupBy("chunk")
     hashes = chunks.applyInArrow(tell, "chunk int, bucket int, content binary, anchor binary, doc binary")
-    whole = checkpointed(hashes.groupBy("bucket").applyInArrow(compare, HEARD))
+    # Used twice, as the documents are; one query then shuffles either only once.
+    whole = hashes.groupBy("bucket").applyInArrow(compare, HEARD)
     texts = chunks.cogroup(whole.groupBy("chunk")).applyInArrow(
         spell, "chunk int, bucket int, content binary, anchor binary, doc binary, size binary, text binary")
     parts = texts.groupBy("bucket").applyInArrow(extend, HEARD)
