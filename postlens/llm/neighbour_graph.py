@@ -72,6 +72,8 @@ def starting_links(nodes: DataFrame, count: int, k: int, block_rows: int, tables
     Pivots are a seeded sample of at most ``most_pivots`` vectors. Blocks that are larger than
     wanted are split at random, which later rounds make good.
     """
+    if not count:
+        return nodes.sparkSession.createDataFrame([], LINKS)
     n_pivots = max(1, min(most_pivots, 2 * count // block_rows))
     order = F.xxhash64(F.lit(1), "id")
     picked = [r.unit for r in nodes.orderBy(order, "id").limit(n_pivots * tables).select("unit").collect()]

@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20
     if not ANCHOR < length < 256:
         raise ValueError(f"length must lie between {ANCHOR} and 256")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks, n_buckets = total // chunk_bytes + 1, total // (8 * chunk_bytes) + 1
+    n_chunks, n_buckets = total // chunk_bytes + 1, total // (4 * chunk_bytes) + 1
     source = docs.select(
         F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_chunks)).cast("int").alias("chunk"),
         F.coalesce("doc_id", F.lit(LAST)).alias("id"), F.col("text").cast("binary").alias("text"))
