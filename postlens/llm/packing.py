@@ -36,7 +36,7 @@ class TextEncoder:
     parts are kept, and only new parts go through the tokenizer's model.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         import regex
         from tokenizers import Tokenizer
 

@@ -20,7 +20,7 @@ from postlens.llm.frames import with_text_results
 class PieceCounter:
     """Counts the pieces of words given as bytes; ``pieces`` must hold every single byte used."""
 
-    def __init__(self, pieces: Iterable[bytes], most_words: int = 1_000_000):
+    def __init__(self, pieces: Iterable[bytes], most_words: int = 500_000):
         self.next: dict[int, int] = {}
         whole, level = {0: False}, [0]
         for piece in set(pieces) - {b""}:
