@@ -32,7 +32,7 @@ def _partitioned_by(df: DataFrame, key: str) -> DataFrame:
 
 
 def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-6, max_iter: int = 200) -> DataFrame:
+                      tol: float = 1e-6) -> DataFrame:
     """PageRank over ``src, dst, weight`` edges (self-loops dropped): ``user_id, rank``.
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + sum over sinks u of r(u)/N).
@@ -60,7 +60,7 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.
                 F.lit(1.0 / n).alias("rank"))
     )
     sink_mass = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         contrib = (
             links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -127,20 +127,18 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("id").alias("user_id"), "component_id", "component_size")
 
 
-def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def label_propagation(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Communities of a weighted undirected graph: ``node, community, community_size``.
 
     ``community`` is the smallest node of the community.
 
-    ``edges`` holds ``src, dst, weight`` once per pair. Each round, about half of the
-    nodes, picked by a hash seeded with the round number, take the label with the
-    largest total edge weight among their neighbours (ties to the smallest label); a
-    node's own label counts as one more neighbour of weight 1. Moving only half the
-    nodes and counting the own label damp the flip-flopping of synchronous updates;
-    the hashtag graphs settle in 17 (sf0.01) and 30 (sf0.1) rounds. Rounds stop when
-    no label changes, or after ``max_iter`` rounds as a safety bound.
-    Scores are summed per (node, label) with map-side combining, so a hub is never
-    gathered in one task.
+    ``edges`` holds ``src, dst, weight`` once per pair. A node wants the label with the
+    largest total edge weight among its neighbours (ties to the smallest label), where its
+    own label counts as one more neighbour of weight 1. Each round, of the nodes that want
+    another label about half, picked by a hash seeded with the round number, take it. A
+    move on its own always adds weight inside communities, so moves come to an end; rounds
+    go on until no node wants another label. Scores are summed per (node, label) with
+    map-side combining, so a hub is never gathered in one task.
     """
     checkpoint_root(spark)
     e = edges.select("src", "dst", "weight")
@@ -152,7 +150,8 @@ def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 100
     )
     nodes = both.select(F.col("src").alias("id")).distinct()
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
-    for round_no in range(max_iter):
+    round_no, wanting = 0, 1
+    while wanting:
         offers = (
             both.join(labels.select(F.col("id").alias("src"), "label"), "src")
             .select(F.col("dst").alias("id"), "label", "weight")
@@ -164,16 +163,15 @@ def label_propagation(spark: SparkSession, edges: DataFrame, max_iter: int = 100
         # Only a hashed half of the nodes may move in a round, so two neighbours rarely
         # swap labels at the same time (the flip-flop of fully synchronous updates).
         picked = F.pmod(F.xxhash64(F.col("id"), F.lit(round_no)), F.lit(2)) == 0
-        moves = picked & (F.col("best") != F.col("label"))
+        wants = F.col("best") != F.col("label")
         new = _checkpoint(
             labels.join(best, "id")
-            .select("id", F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label"),
-                    moves.alias("changed"))
+            .select("id", F.when(picked & wants, F.col("best")).otherwise(F.col("label")).alias("label"),
+                    wants.alias("wants"))
         )
-        changed = new.where(F.col("changed")).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
+        wanting = new.where(F.col("wants")).count()
+        labels = new.drop("wants")
+        round_no += 1
     both.unpersist()
     # A label can outlive its own node, so each community is named by its smallest member.
     names = labels.groupBy("label").agg(

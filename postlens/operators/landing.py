@@ -81,8 +81,10 @@ def merged_variant_schema(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.where(starts_object(F.col("value")))
-        .select(F.expr("try_parse_json(value)").alias("doc"))
-        .where(F.col("doc").isNotNull())
+        # Inside an outer object a line with text behind its own object does not parse.
+        .select(F.try_parse_json(F.concat(F.lit('{"object":'), F.col("value"), F.lit("}"))).alias("line"))
+        .where(F.col("line").isNotNull())
+        .select(F.variant_get("line", "$.object", "variant").alias("doc"))
         .agg(F.expr("schema_of_variant_agg(doc)").alias("schema"))
     )
 
@@ -102,9 +104,8 @@ def _variant_ddl_to_struct_ddl(ddl: str) -> str:
 def _type_name(dt: T.DataType) -> str:
     if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return "bigint"
-    if isinstance(dt, T.DecimalType):
-        return "bigint" if dt.scale == 0 else "double"
-    if isinstance(dt, (T.DoubleType, T.FloatType)):
+    # Integers arrive as bigint; a decimal had a fraction or exponent, even if it was ``.0``.
+    if isinstance(dt, (T.DecimalType, T.DoubleType, T.FloatType)):
         return "double"
     if isinstance(dt, T.BooleanType):
         return "boolean"

@@ -2,11 +2,14 @@
 
 CSV needs care to round-trip: null is written as ``\\N`` so that an empty string stays
 an empty string, quotes are escaped by doubling (RFC 4180), leading and trailing white
-space is kept, and reads use the result's own schema rather than inference. A text
-equal to the null marker itself reads back as null; Parquet and JSON have no such case.
+space is kept, and reads use the result's own schema rather than inference. A text that
+starts with a backslash gets one more in front, which reading takes off again, so that a
+text equal to the null marker stays apart from null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +29,15 @@ _CSV_OPTIONS = {
 }
 
 
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in df.schema])
+
+
 def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one complete result to ``path``, replacing an earlier write."""
+    if fmt == "csv":
+        df = _with_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**_CSV_OPTIONS)
@@ -41,7 +51,10 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.options(**_CSV_OPTIONS)
-    return reader.load(path).select(*schema.fieldNames())
+    back = reader.load(path).select(*schema.fieldNames())
+    if fmt == "csv":
+        back = _with_texts(back, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+    return back
 
 
 def round_trip(spark: SparkSession, df: DataFrame, folder: str, formats=FORMATS) -> DataFrame:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from postlens.operators import analyses, series
 from postlens.plans.outputs import write_result
-from postlens.schema import CORRUPT_COLUMN, REPORT_POST_SCHEMA
-from postlens.sources.landed import is_blank
+from postlens.schema import REPORT_POST_SCHEMA
+from postlens.sources.landed import is_blank, parse_strictly
 
 ANALYSES = (
     "top_languages",
@@ -48,12 +48,11 @@ MENTIONS_SERIES = "Number of User Mentions"
 
 def report_posts(lines: DataFrame) -> DataFrame:
     """Non-blank lines parsed with the report layout; bad lines and notices are all-null rows."""
-    parsed = F.from_json(
-        F.col("value"), REPORT_POST_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
-    return lines.where(~is_blank(F.col("value"))).select(parsed.alias("j")).select(
-        "j.lang", "j.place", "j.user", "j.entities"
+    line = parse_strictly(F.col("value"), REPORT_POST_SCHEMA)
+    return (
+        lines.where(~is_blank(F.col("value"))).select(line.alias("line"))
+        .select(F.when(F.col("line.line_end").isNotNull(), F.col("line.object")).alias("j"))
+        .select("j.lang", "j.place", "j.user", "j.entities")
     )
 
 

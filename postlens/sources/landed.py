@@ -17,14 +17,8 @@ from pyspark.sql import types as T
 
 from postlens.schema import CORRUPT_COLUMN, LANDED_LINE_SCHEMA, REPORT_POST_SCHEMA
 
-# Every top-level field read as text: any JSON token is accepted, so a parse failure
-# means the line is not syntactically one JSON object.
-_SYNTAX_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 BLANK, MALFORMED, MISTYPED, DELETE, LIMIT, POST, OTHER = (
     "blank", "malformed", "mistyped", "delete", "limit", "post", "other")
@@ -44,6 +38,18 @@ def starts_object(value: Column) -> Column:
     return value.rlike(r"(?U)^\s*\{")
 
 
+def parse_strictly(value: Column, schema: T.StructType) -> Column:
+    """``object, line_end`` and a corrupt flag: a line parsed as one JSON object, in one pass.
+
+    The line is put into an outer object in front of the field ``line_end``. If the line
+    is cut off, or goes on after its object, the parser does not get that far and
+    ``line_end`` is null. If it does and the flag is set, a field has the wrong type.
+    """
+    wrapped = T.StructType([T.StructField("object", schema), T.StructField("line_end", T.IntegerType()),
+                            T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"object":'), value, F.lit(',"line_end":1}')), wrapped, _PARSE_OPTIONS)
+
+
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``j`` (the line parsed with the landed-line layout) and ``kind``.
 
@@ -51,24 +57,21 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     well-typed object that is neither a notice nor carries a post id).
     """
     v = F.col(value)
-    syntax = F.from_json(v, _SYNTAX_SCHEMA, _PARSE_OPTIONS)
-    parsed = F.from_json(v, LANDED_LINE_SCHEMA, _PARSE_OPTIONS)
-    flagged = F.col("j")[CORRUPT_COLUMN].isNotNull()
-    # The syntax-only parse runs just for lines the typed parse flagged (a small share),
-    # to tell a malformed line from a well-formed one with a wrong-typed field.
+    flagged = F.col("_line")[CORRUPT_COLUMN].isNotNull()
     return (
-        lines.withColumn("j", parsed)
+        lines.withColumn("_line", parse_strictly(v, LANDED_LINE_SCHEMA))
+        .withColumn("j", F.col("_line.object"))
         .withColumn(
             "kind",
             F.when(is_blank(v), F.lit(BLANK))
-            .when(~starts_object(v), F.lit(MALFORMED))
-            .when(flagged & syntax[CORRUPT_COLUMN].isNotNull(), F.lit(MALFORMED))
+            .when(~starts_object(v) | F.col("_line.line_end").isNull(), F.lit(MALFORMED))
             .when(flagged, F.lit(MISTYPED))
             .when(F.col("j.delete").isNotNull(), F.lit(DELETE))
             .when(F.col("j.limit").isNotNull(), F.lit(LIMIT))
             .when(F.col("j.id").isNotNull(), F.lit(POST))
             .otherwise(F.lit(OTHER)),
         )
+        .drop("_line")
     )
 
 

@@ -83,6 +83,30 @@ def test_small_graphs(spark):
     assert all(abs(ranks[k] - want[k]) <= 1e-6 * want[k] for k in want)
 
 
+def test_no_node_has_a_better_community(spark):
+    import random
+
+    draw = random.Random(0)
+    # Groups of 12 that are linked closely inside and loosely to each other.
+    weights = {(a, b): draw.randint(5, 9) if a // 12 == b // 12 else 1
+               for a in range(120) for b in range(a + 1, 120) if draw.random() < (0.7 if a // 12 == b // 12 else 0.03)}
+    edges = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src long, dst long, weight long")
+    found = {r.node: r.community for r in graph.label_propagation(spark, edges).collect()}
+    for node in found:
+        pull = {found[node]: 1}
+        for (a, b), w in weights.items():
+            if node in (a, b):
+                other = found[a + b - node]
+                pull[other] = pull.get(other, 0) + w
+        assert pull[found[node]] == max(pull.values())
+    assert all(found[a] == found[a // 12 * 12] for a in found)
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    assert {(r.component_id, r.component_size) for r in graph.connected_components(spark, chain).collect()} == {(0, 10_001)}
+
+
 def test_communities_lie_within_components(spark):
     from postlens.operators import hashtags
 

@@ -28,6 +28,11 @@ SAMPLE_LINES = [
     '{"id": 9, "user": {"id": null, "verified": null, "followers_count": null}, "x": 1.5, "y": [], "z": null}',
     '{"id": 10, "x": 2, "y": [1e3], "w": {"a": 1}}',
     '{"id": 11, "w": "flat"}',
+    '{"id": 12} trailing',
+    '{"id": 13, "v": 1}{"id": 14}',
+    "{'id': 15, 'u': 1}",
+    '{"id": 16, "t": 2.0, "s": {"r": NaN}',
+    '{"id": 17, "t": 2.0, "q": 3}',
 ]
 
 _SPEC = {
@@ -182,7 +187,8 @@ def test_ingest_rows_and_quarantine(spark):
 def test_sample_kinds(spark):
     bad = {r.line_id: r.reason for r in landing.corrupt_lines(sample_lines(spark)).collect()}
     assert bad == {1: "mistyped", 2: "mistyped", 3: "mistyped", 4: "mistyped", 5: "mistyped",
-                   6: "mistyped", 9: "malformed", 10: "malformed", 11: "malformed"}
+                   6: "mistyped", 9: "malformed", 10: "malformed", 11: "malformed",
+                   17: "malformed", 18: "malformed", 19: "malformed", 20: "malformed"}
     rows = {r.line_id: r for r in landing.ingest_rows(sample_lines(spark)).collect()}
     assert 12 not in rows and 13 not in rows
     assert rows[0].hashtags == ["Spark", None] and not rows[0].is_corrupt

@@ -37,14 +37,12 @@ def test_view_sizes_and_ranking_sql(spark, duck):
 def test_round_trip_keeps_awkward_values(spark):
     # Made-up country names that trip up text formats.
     rows = [("", 1), (None, 2), ('Say "hi", then go', 3), ("Côte d'Ivoire", 4),
-            ("日本", 5), ("two\nlines", 6), ("\\N", 7), ("  padded  ", 8), (",", 9)]
+            ("日本", 5), ("two\nlines", 6), ("\\N", 7), ("  padded  ", 8), (",", 9), ("\\\\N", 10), ("\\", 11)]
     df = spark.createDataFrame(rows, "country STRING, verified_count BIGINT")
     back = outputs.round_trip(spark, df, tempfile.mkdtemp(prefix="round-trip-"))
     for fmt in outputs.FORMATS:
         got = sorted(spark_rows(back.where(F.col("format") == fmt).drop("format")), key=repr)
-        # In CSV a text equal to the null marker is read back as null.
-        want = rows if fmt != "csv" else [(None, n) if c == "\\N" else (c, n) for c, n in rows]
-        assert got == sorted(want, key=repr), fmt
+        assert got == sorted(rows, key=repr), fmt
 
 
 def test_round_trip_rerun_overwrites(spark, duck):
@@ -75,7 +73,7 @@ def test_report_writes_every_output(spark):
 
 def test_report_keeps_bad_lines_as_null_rows(spark):
     posts = report.report_posts(sample_lines(spark)).collect()
-    assert len(posts) == 15  # the two blank lines are skipped
+    assert len(posts) == 20  # the two blank lines are skipped
     assert sum(1 for p in posts if all(v is None for v in p)) >= 5
 
 
@@ -102,4 +100,4 @@ def test_report_command_line(spark):
     report.main(["--input", folder, "--output", out, "--tz", "America/Chicago"])
     manifest = spark.read.parquet(f"{out}/manifest").orderBy("position").collect()
     assert [r.analysis for r in manifest] == list(report.ANALYSES)
-    assert spark.read.parquet(f"{out}/record_count").first()[0] == 15
+    assert spark.read.parquet(f"{out}/record_count").first()[0] == 20
