@@ -191,7 +191,7 @@ def _from_places(column: pa.ChunkedArray) -> np.ndarray:
 HEARD = "chunk int, content binary, first binary, last binary, doc binary, mixed binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20, batch_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20, batch_bytes: int = 1 << 20) -> DataFrame:
     """Per document, what stays of its text after repeated strings of ``length`` bytes are cut.
 
     ``docs`` has ``doc_id, text``. Texts count as UTF-8 bytes; a null one is empty. Returns
