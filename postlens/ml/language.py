@@ -17,8 +17,7 @@ from postlens.session import checkpoint_root
 
 # The languages the model can predict, as language codes.
 LANGUAGES = ("en", "es", "pt", "ja", "fr", "de", "ar", "tr", "ko")
-# Hashed n-gram features. 2^16 kept held-out accuracy at 99.7% (as 2^18 did) with a
-# model a quarter the size (classes x features doubles, shipped to every task).
+# Hashed n-gram features; the model, shipped to every task, has a number for each and each class.
 NUM_FEATURES = 1 << 16
 
 _CLEAN_TEXT = (
