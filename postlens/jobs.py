@@ -118,11 +118,13 @@ def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert every author's latest profile into an author table keyed by user_id."""
+    """Write every author's latest profile as an author table keyed by user_id.
+
+    ``authors.merge_author_profiles`` brings such a table up to date with later posts.
+    """
     out = run_folder(spark, "author_profiles")
-    profiles = authors.author_latest_profile(read_tweets(spark, folder))
-    authors.upsert_by_key(None, profiles, "user_id").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    authors.author_profiles(read_tweets(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out).drop("last_received_at")
 
 
 def most_active_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,10 +238,11 @@ def tweet_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrupt_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write bad landed lines to a quarantine table and return it."""
-    out = run_folder(spark, "quarantine")
-    landing.corrupt_lines(read_tweet_json(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Write bad landed lines to the table ``quarantine`` and the others, unchanged, to ``good``."""
+    out, lines = run_folder(spark, "quarantine"), read_tweet_json(spark, folder)
+    landing.good_lines(lines).write.parquet(f"{out}/good")
+    landing.corrupt_lines(lines).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,18 +301,22 @@ def sample_posts_by_language(spark: SparkSession, folder: str) -> DataFrame:
 # -- archive upkeep ------------------------------------------------------------------
 
 def tweet_archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landed batch into the archive, newest delivery winning, minus deletions."""
-    return archive.upsert_archive(
+    """Merge the landed batch into the archive, newest delivery winning, minus deletions.
+
+    The written archive has every column of the posts; the job returns a summary of it.
+    """
+    merged = archive.upsert_archive(
         spark, read_tweets(spark, folder), read_tweet_json(spark, folder),
         run_folder(spark, "archive_upsert"))
+    return merged.select("tweet_id", "received_at", "user.followers_count", "source")
 
 
 def deletion_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the archive without the posts that deletion notices name."""
+    """Rewrite the archive, all columns, without the posts that deletion notices name."""
     out = run_folder(spark, "compliant_archive")
     purged = archive.purge_deleted(read_tweets(spark, folder), read_tweet_json(spark, folder))
-    purged.select("tweet_id", "received_at").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    purged.write.parquet(out)
+    return spark.read.parquet(out).select("tweet_id", "received_at")
 
 
 def incremental_language_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,30 +54,47 @@ def latest_delivery_lang(t: DataFrame) -> DataFrame:
     return t.groupBy("tweet_id").agg(F.max_by("lang", latest).alias("lang"))
 
 
-def author_latest_profile(t: DataFrame) -> DataFrame:
+_PROFILE = ("screen_name", "verified", "followers_count", "last_tweet_id", "last_received_at")
+
+
+def author_profiles(t: DataFrame) -> DataFrame:
     """Each author's profile on their latest post (greatest tweet_id, then received_at)."""
-    order = F.struct("tweet_id", "received_at")
+    profile = F.struct("user.screen_name", "user.verified", "user.followers_count",
+                       F.col("tweet_id").alias("last_tweet_id"), F.col("received_at").alias("last_received_at"))
     return (
         t.where(F.col("user.id").isNotNull())
         .groupBy(F.col("user.id").alias("user_id"))
-        .agg(
-            F.max_by(F.struct(F.col("user.screen_name").alias("screen_name"),
-                              F.col("user.verified").alias("verified"),
-                              F.col("user.followers_count").alias("followers_count"),
-                              F.col("tweet_id").alias("last_tweet_id")), order).alias("p"),
-            F.count_distinct("tweet_id").alias("post_count"),
-        )
-        .select("user_id", "p.screen_name", "p.verified", "p.followers_count",
-                "p.last_tweet_id", "post_count")
+        .agg(F.max_by(profile, F.struct("tweet_id", "received_at")).alias("p"),
+             F.count_distinct("tweet_id").alias("post_count"))
+        .select("user_id", *[f"p.{c}" for c in _PROFILE], "post_count")
     )
 
 
-def upsert_by_key(existing: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``existing`` with the same key; others stay."""
-    if existing is None:
-        return updates
-    kept = existing.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates)
+def author_latest_profile(t: DataFrame) -> DataFrame:
+    """Author profiles without the receive time of their latest post."""
+    return author_profiles(t).drop("last_received_at")
+
+
+def merge_author_profiles(profiles: DataFrame, t: DataFrame, archived: DataFrame) -> DataFrame:
+    """An author table brought up to date with the posts ``t``.
+
+    The profile on the later post wins, whichever side it is on. ``archived`` holds the
+    posts that ``profiles`` already covers: those add nothing to ``post_count``, so batches
+    may overlap, come in any order or be merged again.
+    """
+    def author_posts(posts: DataFrame) -> DataFrame:
+        return posts.select(F.col("user.id").alias("user_id"), "tweet_id")
+
+    added = (author_posts(t).distinct().join(author_posts(archived), ["user_id", "tweet_id"], "left_anti")
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("post_count")))
+    updates = (author_profiles(t).drop("post_count").join(added, "user_id", "left")
+               .fillna(0, ["post_count"]))
+    latest = F.max_by(F.struct(*_PROFILE), F.struct("last_tweet_id", "last_received_at"))
+    return (
+        profiles.unionByName(updates).groupBy("user_id")
+        .agg(latest.alias("p"), F.sum("post_count").alias("post_count"))
+        .select("user_id", *[f"p.{c}" for c in _PROFILE], "post_count")
+    )
 
 
 def most_active_authors(t: DataFrame, k: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ stop between the write and the log entry leaves the previous version in force.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.operators.landing import corrupt_lines
 from postlens.sources.landed import deleted_ids, delivery_time, post_lines
@@ -18,41 +19,33 @@ ARCHIVE, LANDING = "archive", "landing"
 
 
 def archive_versions(t: DataFrame) -> DataFrame:
-    """Archive rows as versions: ``tweet_id, received_at, followers_count, source``."""
-    return t.select(
-        "tweet_id", "received_at",
-        F.col("user.followers_count").alias("followers_count"),
-        F.lit(ARCHIVE).alias("source"),
-    )
+    """Archive rows with all their columns; ``source`` tells where a version came from."""
+    return t if "source" in t.columns else t.withColumn("source", F.lit(ARCHIVE))
 
 
-def landed_versions(lines: DataFrame) -> DataFrame:
-    """Good post lines of a landed batch as versions, received at their delivery time."""
-    return post_lines(lines).select(
-        F.col("j.id").alias("tweet_id"),
-        delivery_time().alias("received_at"),
-        F.col("j.user.followers_count").alias("followers_count"),
-        F.lit(LANDING).alias("source"),
-    )
+def landed_versions(lines: DataFrame, layout: T.StructType) -> DataFrame:
+    """Good post lines of a landed batch in the archive's ``layout``, received at their delivery time."""
+    values = {
+        "tweet_id": F.col("j.id"),
+        "received_at": delivery_time(),
+        "retweeted_id": F.get_json_object("j.retweeted_status", "$.id"),
+        "source": F.lit(LANDING),
+    }
+    return post_lines(lines).select(*[
+        values.get(f.name, F.col(f"j.{f.name}")).try_cast(f.dataType).alias(f.name) for f in layout])
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per post id: the version received last; on equal times a landing wins.
+    """One whole row per post id: the version received last; on equal times a landing wins.
 
-    Remaining ties (equal time and source) go to the larger follower count, so the
+    Remaining ties go to the larger follower count, then to a hash of the row, so the
     result does not depend on row order.
     """
-    order = F.struct(
-        "received_at",
-        (F.col("source") == LANDING).alias("landing"),
-        F.col("followers_count").isNotNull().alias("known"),
-        "followers_count",
-    )
-    best = F.max_by(F.struct("received_at", "followers_count", "source"), order)
-    return (
-        versions.groupBy("tweet_id").agg(best.alias("v"))
-        .select("tweet_id", "v.received_at", "v.followers_count", "v.source")
-    )
+    followers = F.col("user.followers_count")
+    order = F.struct("received_at", F.col("source") == LANDING, followers.isNotNull(), followers,
+                     F.xxhash64(*versions.columns))
+    return (versions.groupBy("tweet_id").agg(F.max_by(F.struct(*versions.columns), order).alias("v"))
+            .select("v.*"))
 
 
 def merge_batch(versions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def merge_batch(versions: DataFrame, lines: DataFrame) -> DataFrame:
     lets adaptive execution broadcast them when their measured size is small and
     shuffle otherwise.
     """
-    merged = latest_versions(versions.unionByName(landed_versions(lines)))
+    merged = latest_versions(versions.unionByName(landed_versions(lines, versions.schema)))
     return merged.join(deleted_ids(lines), "tweet_id", "left_anti")
 
 
@@ -74,12 +67,12 @@ def purge_deleted(t: DataFrame, lines: DataFrame) -> DataFrame:
 def upsert_archive(spark: SparkSession, t: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Merge ``lines`` into the archive ``t``; write the archive and the quarantine.
 
-    Returns the merged archive as written. Merging the same batch into the result
-    again gives the same table.
+    Returns the merged archive as written: every column of ``t`` and ``source``. Merging
+    the same batch into the result again gives the same table.
     """
     out = folder.rstrip("/")
-    corrupt_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    merge_batch(archive_versions(t), lines).write.mode("overwrite").parquet(f"{out}/archive")
+    corrupt_lines(lines).write.parquet(f"{out}/quarantine")
+    merge_batch(archive_versions(t), lines).write.parquet(f"{out}/archive")
     return spark.read.parquet(f"{out}/archive")
 
 

@@ -1,6 +1,6 @@
 """Batch report: landed post JSON in, the ten standard analyses out.
 
-Steps, each written under the output folder:
+Steps, each written under the run's folder:
 
 1. ``posts``: every non-blank line parsed with the fixed report layout (no inference).
    Malformed lines and notices stay as rows whose fields are all null, so they count
@@ -10,8 +10,8 @@ Steps, each written under the output folder:
 3. ``results/<analysis>`` and ``charts/<analysis>``: each result and its chart table.
 4. ``manifest``: position, analysis and row count of every result, written last.
 
-Every write replaces the folder, so a rerun after a stop leaves complete outputs only;
-readers trust the outputs once ``manifest`` exists.
+Each run writes to a new folder below the output folder, named for the time it began, so
+results of two runs never mix; readers trust a run's outputs once its ``manifest`` exists.
 
 Run from the command line::
 
@@ -19,6 +19,7 @@ Run from the command line::
 """
 
 import argparse
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,11 @@ def chart_tables(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def run_report(spark: SparkSession, lines: DataFrame, out_dir: str, tz: str = "UTC") -> DataFrame:
-    """Run the report over landed ``lines`` (column ``value``) into ``out_dir``.
+    """Run the report over landed ``lines`` (column ``value``) into a new folder of ``out_dir``.
 
     Returns the manifest: ``position, analysis, row_count``.
     """
-    out = out_dir.rstrip("/")
+    out = f"{out_dir.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
     write_result(report_posts(lines), f"{out}/posts")
     posts = spark.read.parquet(f"{out}/posts")
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import jobs
+from postlens.operators.analyses import top_languages
+from postlens.operators.authors import author_profiles, merge_author_profiles
 from postlens.plans import archive
 from postlens.sources import read_tweet_json, read_tweets
 from tests.conftest import sf_dir
@@ -63,8 +65,27 @@ def test_upsert(spark, sf):
     rows = sorted((r.tweet_id, _micros(r.received_at) if r.received_at else None,
                    r.followers_count, r.source) for r in got.collect())
     assert rows == want
-    again = archive.merge_batch(got, read_tweet_json(spark, sf_dir(sf)))
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_merged_archive_serves_as_an_archive(spark, sf):
+    t, lines = read_tweets(spark, sf_dir(sf)), read_tweet_json(spark, sf_dir(sf))
+    merged = archive.upsert_archive(spark, t, lines, tempfile.mkdtemp(prefix="archive-") + "/new")
+    assert merged.drop("source").schema == t.schema
+    again = archive.merge_batch(merged, lines)
+    assert again.exceptAll(merged).count() == merged.exceptAll(again).count() == 0
+    want = {}
+    for r in merged.select("lang").where("lang IS NOT NULL").collect():
+        want[r.lang] = want.get(r.lang, 0) + 1
+    top = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [tuple(r) for r in top_languages(merged).collect()] == top
+    landed_rows = {r.tweet_id: r for r in merged.where("source = 'landing'").collect()}
+    docs = {}
+    for _, doc, _ in landed(spark, sf)[0]:
+        docs.setdefault(doc["id"], []).append(doc)
+    assert landed_rows
+    for post, row in landed_rows.items():
+        assert any(row.text == d.get("text") and row.created_at == d.get("created_at") for d in docs[post])
 
 
 @pytest.mark.parametrize("sf", SFS)
@@ -99,3 +120,24 @@ def test_count_table_versions(spark):
     assert dict(table.read().collect()) == {"en": 4, None: 2}
     assert table.applied() == {"a": 0, "b": 1}
     assert table.read().where(F.col("lang").isNull()).count() == 1
+
+
+def test_author_profiles_merge_in_any_order(spark):
+    t = read_tweets(spark, sf_dir("sf0.001"))
+    halves = [t.where("tweet_id % 2 = 0 OR tweet_id % 3 = 0"), t.where("tweet_id % 2 = 1")]  # overlapping
+    want = sorted(map(tuple, author_profiles(t).drop("screen_name", "verified", "followers_count").collect()))
+    for first, second in (halves, halves[::-1]):
+        once = merge_author_profiles(author_profiles(first), second, first)
+        twice = merge_author_profiles(once, first, t)
+        for merged in (once, twice):
+            kept = merged.drop("screen_name", "verified", "followers_count")
+            assert sorted(map(tuple, kept.collect())) == want
+
+
+def test_good_lines_are_written_beside_the_quarantine(spark):
+    lines = read_tweet_json(spark, sf_dir("odd"))
+    bad = jobs.corrupt_line_quarantine(spark, sf_dir("odd"))
+    good = spark.read.parquet(bad.inputFiles()[0].rsplit("/", 2)[0] + "/good")
+    quarantined = {r.line_id for r in bad.collect()}
+    rest = [tuple(r) for r in lines.collect() if r.value and r.value.strip() and r.line_id not in quarantined]
+    assert sorted(map(tuple, good.collect())) == sorted(rest)

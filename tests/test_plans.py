@@ -60,14 +60,16 @@ def test_report_writes_every_output(spark):
         first = [tuple(r) for r in report.run_report(spark, lines, out).collect()]
         got = [tuple(r) for r in report.run_report(spark, lines, out).collect()]  # a rerun
         assert got == first
+        earlier, run = sorted(os.path.join(out, name) for name in os.listdir(out))
+        assert os.path.exists(f"{earlier}/manifest")  # each run keeps its own results
         expected = report.analysis_results(report.report_posts(lines))
         assert [g[:2] for g in got] == list(enumerate(report.ANALYSES, start=1))
         for (_, name, n) in got:
-            written = spark.read.parquet(f"{out}/results/{name}")
+            written = spark.read.parquet(f"{run}/results/{name}")
             _same(written, expected[name])
             assert written.count() == n
-            assert os.path.exists(f"{out}/charts/{name}/_SUCCESS")
-        assert (spark.read.parquet(f"{out}/record_count").first()[0]
+            assert os.path.exists(f"{run}/charts/{name}/_SUCCESS")
+        assert (spark.read.parquet(f"{run}/record_count").first()[0]
                 == landing.record_count(lines).first()[0])
 
 
@@ -98,6 +100,7 @@ def test_report_command_line(spark):
         f.write("\n".join(SAMPLE_LINES) + "\n")
     out = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
     report.main(["--input", folder, "--output", out, "--tz", "America/Chicago"])
-    manifest = spark.read.parquet(f"{out}/manifest").orderBy("position").collect()
+    (run,) = os.listdir(out)
+    manifest = spark.read.parquet(f"{out}/{run}/manifest").orderBy("position").collect()
     assert [r.analysis for r in manifest] == list(report.ANALYSES)
-    assert spark.read.parquet(f"{out}/record_count").first()[0] == 20
+    assert spark.read.parquet(f"{out}/{run}/record_count").first()[0] == 20
