@@ -26,14 +26,13 @@ from postlens.streaming.sinks import BatchLog, compact, current_rows, read_log
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, oldest file first, with the files' schema."""
-    schema = spark.read.parquet(source).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def read_stream(spark: SparkSession, source: str) -> DataFrame:
+    """A folder of Parquet files as a stream, with the files' schema.
+
+    A batch takes every file that has arrived since the one before, so that all tasks have
+    work and the rows of one delivery, spread over many files, stay in one batch.
+    """
+    return spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
 
 
 def _folder(work: str, name: str) -> str:
