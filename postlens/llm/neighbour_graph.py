@@ -5,7 +5,7 @@ of vectors that share a nearest pivot, and is improved by neighbour descent: in
 round the neighbours of a vector, in either direction, are compared with each other,
 because neighbours of neighbours are likely neighbours. Queries walk the graph greedily: a
 pool of the best vectors seen is opened, their neighbours join it, until nothing new is
-near enough or the rounds are over. The winners are scored again in double precision.
+near enough. The winners are scored again in double precision.
 
 Vectors that are equal in half precision are one node, so a vector with many copies is no hub. Vectors travel as
 half-precision unit vectors.
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -156,36 +157,75 @@ def build_graph(nodes: DataFrame, k: int = 20, back: int = 10, block_rows: int =
     return links
 
 
-def walk_graph(starts: DataFrame, links: DataFrame, nodes: DataFrame, pool: int = 48, rounds: int = 3) -> DataFrame:
-    """``query, dst, near``: up to ``pool`` of the nearest nodes found from each node in ``starts`` (``id``)."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            if batch.num_rows:
-                near = np.einsum("ij,ij->i", _stack(batch.column(2)), _stack(batch.column(3)))
-                yield {"query": batch.column(0), "dst": batch.column(1), "near": near}
-
-    best = [F.desc("near"), F.col("dst")]
-    seen = starts.join(links, F.col("id") == F.col("src")).select(F.col("src").alias("query"), "dst", "near",
-                                                                  F.lit(False).alias("open"))
-    units = nodes.join(starts, "id", "left_semi").select(F.col("id").alias("query"), F.col("unit").alias("own"))
-    for _ in range(rounds):
-        seen = checkpointed(seen)
-        to_open = seen.where(~F.col("open")).select("query", F.col("dst").alias("src"))
-        found = (to_open.join(links, "src").select("query", "dst").distinct()
-                 .where(F.col("query") != F.col("dst")).join(seen.select("query", "dst"), ["query", "dst"], "left_anti"))
-        scored = map_columns(
-            found.join(nodes.withColumnRenamed("id", "dst"), "dst").join(units, "query").select("query", "dst", "unit", "own"),
-            score, "query long, dst long, near float")
-        seen = _best(seen.withColumn("open", F.lit(True)).union(scored.withColumn("open", F.lit(False))), "query", pool, best)
+def scored_pairs(pairs: DataFrame, starts: DataFrame, nodes: DataFrame, n_starts: int, n_nodes: int,
+                 start_rows: int = 4096, node_rows: int = 32_768) -> DataFrame:
+    """``query, dst, near`` of the different ``pairs`` (``query, dst, worst``) that are at least as near as ``worst``.
+
+    Pairs and vectors meet in the cells of a grid, so a vector travels once for each row or
+    column of the grid and not with every pair.
+    """
+    across = -(-n_starts // start_rows)
+    down = max(-(-n_nodes // node_rows), min(12, -(-n_nodes // 512)))
+    row, column = (lambda c: F.pmod(F.xxhash64(c), F.lit(across))), (lambda c: F.pmod(F.xxhash64(c), F.lit(down)))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = nodes.join(starts, "id", "left_semi").select(
+        row("id").alias("row"), every(down).alias("column"), F.lit(True).alias("asks"), "id", "unit")
+    held = nodes.select(every(across).alias("row"), column("id").alias("column"), F.lit(False).alias("asks"), "id", "unit")
+
+    def score(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+        sides = []
+        for side, name in ((vectors.filter(vectors["asks"]), "query"), (vectors.filter(pc.invert(vectors["asks"])), "dst")):
+            side = side.sort_by("id")
+            sides.append((side["id"].to_numpy(), side["unit"].combine_chunks(), pairs[name].to_numpy()))
+        (queries, own, query), (ids, units, dst) = sides
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(query):
+            own, units, worst = _stack(own), _stack(units), np.zeros(len(queries))
+            at = np.searchsorted(queries, query)
+            worst[at] = pairs["worst"].to_numpy()
+            a, b = np.divmod(np.unique(at * len(ids) + np.searchsorted(ids, dst)), len(ids))
+            for low in range(0, len(a), 65_536):
+                x, y = a[low:low + 65_536], b[low:low + 65_536]
+                near = np.einsum("ij,ij->i", own[x], units[y])
+                good = near >= worst[x]
+                out.append((queries[x[good]], ids[y[good]], near[good]))
+        return pa.table(dict(zip(("query", "dst", "near"), map(np.concatenate, zip(*out)))))
+
+    dealt = pairs.withColumns({"row": row("query"), "column": column("dst")})
+    return (dealt.groupBy("row", "column").cogroup(asked.union(held).groupBy("row", "column"))
+            .applyInArrow(score, "query long, dst long, near double"))
+
+
+def walk_graph(starts: DataFrame, links: DataFrame, nodes: DataFrame, pool: int = 400) -> DataFrame:
+    """``query, dst, near``: the ``pool`` nearest nodes found from each node in ``starts`` (``id``), itself among them.
+
+    In every round the nodes that are new in a pool are opened, and their neighbours join it if
+    they are near enough. The walk ends when a round brings no new node into any pool.
+    """
+    n_starts, n_nodes = starts.count(), nodes.count()
+    best = W.partitionBy("query").orderBy(F.desc("near"), "dst")
+    seen = starts.select(F.col("id").alias("query"), F.col("id").alias("dst"), F.lit(1.0).alias("near"),
+                         F.lit(False).alias("open"), F.lit(-2.0).alias("worst"))
+    while not (seen := checkpointed(seen)).where(~F.col("open")).isEmpty():
+        pairs = (seen.where(~F.col("open")).select("query", F.col("dst").alias("src"), "worst")
+                 .join(links.select("src", "dst"), "src").select("query", "dst", "worst"))
+        found = scored_pairs(pairs, starts, nodes, n_starts, n_nodes)
+        merged = (seen.select("query", "dst", "near", F.lit(True).alias("open"))
+                  .union(found.withColumn("open", F.lit(False))).repartition("query")
+                  .groupBy("query", "dst").agg(F.max("near").alias("near"), F.bool_or("open").alias("open")))
+        kept = merged.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= pool)
+        full = F.max("_place").over(W.partitionBy("query")) == pool
+        seen = kept.withColumn("worst", F.when(full, F.min("near").over(W.partitionBy("query"))).otherwise(-2.0)).drop("_place")
     return seen.select("query", "dst", "near")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, **graph: int) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, pool: int = 400, **graph: int) -> DataFrame:
     """The ``k`` nearest vectors found for each row of ``vectors`` where ``queries`` holds.
 
     ``vectors`` has ``vec_id, embedding``. Returns ``query_id, rank, vec_id, score``: ranks from
     1, the largest cosine first, ties to the smaller ``vec_id``; the query itself is left out.
-    See ``usable`` for the vectors that take no part.
+    See ``usable`` for the vectors that take no part. A larger ``pool`` finds more of the true
+    neighbours, in more time.
     """
     kept = usable(vectors)
     units = checkpointed(unit_vectors(kept))
@@ -194,10 +234,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, **graph:
     starts = checkpointed(units.where(queries).join(nodes, "unit").select("vec_id", "id"))
     # Of equal vectors only the first k + 1 can be among the k nearest of any.
     copies = _best(units, "unit", k + 1, [F.col("vec_id")]).join(nodes, "unit").select("id", "vec_id")
-    near = walk_graph(starts.select("id").distinct(), links, nodes)
+    near = walk_graph(starts.select("id").distinct(), links, nodes, max(pool, 2 * k + 2))
     few = _best(near, "query", 2 * k + 2, [F.desc("near"), F.col("dst")]).select("query", "dst")
-    own = starts.select(F.col("id").alias("query"), F.col("id").alias("dst")).distinct()
-    pairs = (starts.withColumnRenamed("id", "query").join(few.union(own), "query")
+    pairs = (starts.withColumnRenamed("id", "query").join(few, "query")
              .join(copies.select(F.col("id").alias("dst"), F.col("vec_id").alias("found")), "dst")
              .where(F.col("found") != F.col("vec_id")).select("vec_id", "found"))
 

@@ -140,3 +140,14 @@ def test_neighbour_graph_finds_most_neighbours(vectors):
             assert [k for _, k, _ in sorted(rows)] == best
     assert hits >= 0.9 * 5 * len(found)
     assert neighbour_graph.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_walk_goes_on_until_nothing_nearer_is_found(spark):
+    # Each vector links only to the next, which is nearer to the first one; the nearest is twelve links away.
+    angles = [0.0, *np.linspace(1.2, 0.1, 12)]
+    nodes = neighbour_graph.unit_vectors(spark.createDataFrame(
+        [(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angles)],
+        "vec_id long, embedding array<float>")).withColumnRenamed("vec_id", "id")
+    links = spark.createDataFrame([(k, k + 1, float(np.cos(angles[k] - angles[k + 1]))) for k in range(12)], neighbour_graph.LINKS)
+    found = neighbour_graph.walk_graph(nodes.where("id = 0").select("id"), links, nodes).where("dst != 0")
+    assert [r.dst for r in found.orderBy(F.desc("near")).collect()] == list(range(12, 0, -1))
