@@ -5,10 +5,10 @@ of vectors that share a nearest pivot, and is improved by neighbour descent: in
 round the neighbours of a vector, in either direction, are compared with each other,
 because neighbours of neighbours are likely neighbours. Queries walk the graph greedily: a
 pool of the best vectors seen is opened, their neighbours join it, until nothing new is
-near enough. The winners are scored again in double precision.
+near enough.
 
-Vectors that are equal in half precision are one node, so a vector with many copies is no hub. Vectors travel as
-half-precision unit vectors.
+Equal vectors are one node, so a vector with many copies is no hub. Vectors travel with their
+original components and are compared in double precision, so near-equal ones are told apart.
 """
 
 from __future__ import annotations
@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 from postlens.llm.frames import checkpointed, map_columns
 
-LINKS = "src long, dst long, near float"
+LINKS = "src long, dst long, near double"
 
 
-def _stack(vectors: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(vectors.to_pylist()), np.float16).reshape(len(vectors), -1).astype(np.float32)
+def _units(vectors: pa.Array) -> np.ndarray:
+    """The vectors as rows, scaled to length 1."""
+    x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -53,20 +56,6 @@ def _merged(links: DataFrame, k: int) -> DataFrame:
     return _best(links.groupBy("src", "dst").agg(F.max("near").alias("near")), "src", k, [F.desc("near"), F.col("dst")])
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, unit``: the vectors scaled to length 1, in half precision."""
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            lists = batch.column(1)
-            if len(lists):
-                x = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
-                x /= np.abs(x).max(axis=1, keepdims=True)
-                x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float16)
-                yield {"vec_id": batch.column(0), "unit": [r.tobytes() for r in x]}
-
-    return map_columns(vectors.select("vec_id", "embedding"), scale, "vec_id long, unit binary")
-
-
 def starting_links(nodes: DataFrame, count: int, k: int, block_rows: int, tables: int, most_pivots: int) -> DataFrame:
     """Best links inside blocks of vectors with a common pivot; each vector is in two blocks a table.
 
@@ -77,20 +66,25 @@ def starting_links(nodes: DataFrame, count: int, k: int, block_rows: int, tables
         return nodes.sparkSession.createDataFrame([], LINKS)
     n_pivots = max(1, min(most_pivots, 2 * count // block_rows))
     order = F.xxhash64(F.lit(1), "id")
-    picked = [r.unit for r in nodes.orderBy(order, "id").limit(n_pivots * tables).select("unit").collect()]
-    pivots = np.frombuffer(b"".join(map(bytes, picked)), np.float16).reshape(len(picked), -1).astype(np.float32)
+    picked = nodes.orderBy(order, "id").limit(n_pivots * tables).select("embedding").toArrow()
+    pivots = _units(picked["embedding"].combine_chunks()).astype(np.float32)
+
+    kind = nodes.schema["embedding"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            units = _stack(batch.column(1)) if batch.num_rows else np.zeros((0, pivots.shape[1]), np.float32)
+            if not batch.num_rows:
+                continue
+            units = _units(batch.column(1)).astype(np.float32)
             for table in range(tables):
                 own = units @ pivots[table::tables].T
                 for k in range(min(2, own.shape[1])):
-                    yield {"block": own.argmax(axis=1) * tables + table, "id": batch.column(0), "unit": batch.column(1)}
+                    yield {"block": own.argmax(axis=1) * tables + table, "id": batch.column(0),
+                           "embedding": batch.column(1)}
                     own[np.arange(len(own)), own.argmax(axis=1)] = -np.inf
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, units = table["id"].to_numpy(), _stack(table["unit"].combine_chunks())
+        ids, units = table["id"].to_numpy(), _units(table["embedding"].combine_chunks())
         out = []
         for low in range(0, len(ids), 1024):
             near = units[low:low + 1024] @ units.T
@@ -100,7 +94,7 @@ def starting_links(nodes: DataFrame, count: int, k: int, block_rows: int, tables
             out.append((np.repeat(ids[low:low + 1024], few), ids[at].ravel(), np.take_along_axis(near, at, 1).ravel()))
         return pa.table(dict(zip(("src", "dst", "near"), map(np.concatenate, zip(*out)))))
 
-    dealt = checkpointed(map_columns(nodes.select("id", "unit"), deal, "block long, id long, unit binary"))
+    dealt = checkpointed(map_columns(nodes.select("id", "embedding"), deal, f"block long, id long, embedding {kind}"))
     # At most ``tables * most_pivots`` counts; they say how often to split a block.
     parts = {r.block: -(-r["count"] // (2 * block_rows)) for r in dealt.groupBy("block").count().collect()}
     large = {b: n for b, n in parts.items() if n > 1}
@@ -118,25 +112,27 @@ def compared_neighbours(links: DataFrame, nodes: DataFrame, k: int, back: int) -
     met = links.select(F.col("src").alias("hub"), F.col("dst").alias("id")).union(turned.select("hub", "id")).distinct()
     worst = links.groupBy("src").agg(F.min("near").alias("worst"), F.count(F.lit(1)).alias("n"))
     known = nodes.join(worst.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", "unit", F.when(F.col("n") >= k, F.col("worst")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
+        "id", "embedding", F.when(F.col("n") >= k, F.col("worst")).otherwise(F.lit(-2.0)).alias("worst"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             out = []
-            for ids, units, worst in zip(*(batch.column(c).to_pylist() for c in ("ids", "units", "worst"))):
-                ids = np.array(ids)
-                x = np.frombuffer(b"".join(units), np.float16).reshape(len(ids), -1).astype(np.float32)
+            all_ids, all_worst = (batch.column(c).flatten().to_numpy() for c in ("ids", "worst"))
+            all_units = _units(batch.column("vectors").flatten()) if len(all_ids) else np.zeros((0, 0))
+            ends = np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy())
+            for low, high in zip([0, *ends], ends):
+                ids, x = all_ids[low:high], all_units[low:high]
                 near = x @ x.T
                 np.fill_diagonal(near, -np.inf)
-                a, b = np.nonzero(near > np.array(worst, np.float32)[:, None])
+                a, b = np.nonzero(near > all_worst[low:high, None])
                 out.append((ids[a], ids[b], near[a, b]))
             if out:
                 yield dict(zip(("src", "dst", "near"), map(np.concatenate, zip(*out))))
 
     # A vector has at most k + back neighbours here, so its list is small.
     lists = (met.join(known, "id").groupBy("hub")
-             .agg(F.collect_list(F.struct("id", "unit", "worst")).alias("all"))
-             .select(F.col("all.id").alias("ids"), F.col("all.unit").alias("units"), F.col("all.worst").alias("worst")))
+             .agg(F.collect_list(F.struct("id", "embedding", "worst")).alias("all"))
+             .select(F.col("all.id").alias("ids"), F.col("all.embedding").alias("vectors"), F.col("all.worst").alias("worst")))
     return map_columns(lists, compare, LINKS)
 
 
@@ -169,18 +165,19 @@ def scored_pairs(pairs: DataFrame, starts: DataFrame, nodes: DataFrame, n_starts
     row, column = (lambda c: F.pmod(F.xxhash64(c), F.lit(across))), (lambda c: F.pmod(F.xxhash64(c), F.lit(down)))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asked = nodes.join(starts, "id", "left_semi").select(
-        row("id").alias("row"), every(down).alias("column"), F.lit(True).alias("asks"), "id", "unit")
-    held = nodes.select(every(across).alias("row"), column("id").alias("column"), F.lit(False).alias("asks"), "id", "unit")
+        row("id").alias("row"), every(down).alias("column"), F.lit(True).alias("asks"), "id", "embedding")
+    held = nodes.select(every(across).alias("row"), column("id").alias("column"), F.lit(False).alias("asks"), "id",
+                        "embedding")
 
     def score(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
         sides = []
         for side, name in ((vectors.filter(vectors["asks"]), "query"), (vectors.filter(pc.invert(vectors["asks"])), "dst")):
             side = side.sort_by("id")
-            sides.append((side["id"].to_numpy(), side["unit"].combine_chunks(), pairs[name].to_numpy()))
+            sides.append((side["id"].to_numpy(), side["embedding"].combine_chunks(), pairs[name].to_numpy()))
         (queries, own, query), (ids, units, dst) = sides
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(query):
-            own, units, worst = _stack(own), _stack(units), np.zeros(len(queries))
+            own, units, worst = _units(own), _units(units), np.zeros(len(queries))
             at = np.searchsorted(queries, query)
             worst[at] = pairs["worst"].to_numpy()
             a, b = np.divmod(np.unique(at * len(ids) + np.searchsorted(ids, dst)), len(ids))
@@ -227,29 +224,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, pool: in
     See ``usable`` for the vectors that take no part. A larger ``pool`` finds more of the true
     neighbours, in more time.
     """
-    kept = usable(vectors)
-    units = checkpointed(unit_vectors(kept))
-    nodes = checkpointed(units.groupBy("unit").agg(F.min("vec_id").alias("id")).select("id", "unit"))
+    kept = checkpointed(usable(vectors))
+    nodes = checkpointed(kept.groupBy("embedding").agg(F.min("vec_id").alias("id")).select("id", "embedding"))
     links = build_graph(nodes, **graph)
-    starts = checkpointed(units.where(queries).join(nodes, "unit").select("vec_id", "id"))
+    named = checkpointed(kept.withColumn("asks", queries).join(nodes, "embedding").select("vec_id", "id", "asks"))
+    starts = named.where("asks").select(F.col("vec_id").alias("query_id"), F.col("id").alias("query"))
     # Of equal vectors only the first k + 1 can be among the k nearest of any.
-    copies = _best(units, "unit", k + 1, [F.col("vec_id")]).join(nodes, "unit").select("id", "vec_id")
-    near = walk_graph(starts.select("id").distinct(), links, nodes, max(pool, 2 * k + 2))
-    few = _best(near, "query", 2 * k + 2, [F.desc("near"), F.col("dst")]).select("query", "dst")
-    pairs = (starts.withColumnRenamed("id", "query").join(few, "query")
-             .join(copies.select(F.col("id").alias("dst"), F.col("vec_id").alias("found")), "dst")
-             .where(F.col("found") != F.col("vec_id")).select("vec_id", "found"))
-
-    def cosine(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.stack([np.asarray(v, np.float64) for v in batch.column(c).to_pylist()]) for c in (2, 3))
-                score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-                yield {"query_id": batch.column(0), "vec_id": batch.column(1), "score": score}
-
-    both = (pairs.join(kept, "vec_id")
-            .join(kept.select(F.col("vec_id").alias("found"), F.col("embedding").alias("other")), "found")
-            .select("vec_id", "found", "embedding", "other"))
-    scored = map_columns(both, cosine, "query_id long, vec_id long, score double")
+    copies = _best(named, "id", k + 1, [F.col("vec_id")]).select(F.col("id").alias("dst"), "vec_id")
+    near = walk_graph(starts.select(F.col("query").alias("id")).distinct(), links, nodes, max(pool, k + 1))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # The pool's order is the result's, so no more than its first k + 1 nodes, the query's own among them, can win.
+    return (_best(near, "query", k + 1, [F.desc("near"), F.col("dst")]).join(starts, "query").join(copies, "dst")
+            .where(F.col("vec_id") != F.col("query_id")).withColumnRenamed("near", "score")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -145,9 +145,20 @@ def test_neighbour_graph_finds_most_neighbours(vectors):
 def test_walk_goes_on_until_nothing_nearer_is_found(spark):
     # Each vector links only to the next, which is nearer to the first one; the nearest is twelve links away.
     angles = [0.0, *np.linspace(1.2, 0.1, 12)]
-    nodes = neighbour_graph.unit_vectors(spark.createDataFrame(
-        [(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angles)],
-        "vec_id long, embedding array<float>")).withColumnRenamed("vec_id", "id")
+    nodes = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angles)],
+                                  "id long, embedding array<float>")
     links = spark.createDataFrame([(k, k + 1, float(np.cos(angles[k] - angles[k + 1]))) for k in range(12)], neighbour_graph.LINKS)
     found = neighbour_graph.walk_graph(nodes.where("id = 0").select("id"), links, nodes).where("dst != 0")
     assert [r.dst for r in found.orderBy(F.desc("near")).collect()] == list(range(12, 0, -1))
+
+
+def test_near_equal_vectors_are_told_apart(spark):
+    draw = np.random.default_rng(1)
+    # The directions differ by less than half-precision numbers can show.
+    x = (draw.normal(size=16) + 1e-4 * draw.normal(size=(300, 16))).astype("f4")
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T - 2 * np.eye(300)
+    found = neighbour_graph.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()
+    assert len(found) == 150
+    assert sum(r.vec_id in np.argsort(-near[r.query_id])[:5] for r in found) >= 0.95 * 150
