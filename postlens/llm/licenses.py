@@ -1,7 +1,7 @@
 """Finding license notices with an exact set-similarity join against notice templates.
 
-A text's lines, in blocks of bounded length, are joined with a small table of templates:
-a pair matches if the block holds at least a given share of the template's distinct words.
+A text's words, across line ends, are cut into overlapping blocks of twice a template's
+length and joined with a small table of templates: a pair matches if the block holds at least a given share of the template's distinct words.
 Words are ordered by how many documents hold them, rarest first. A matching block must
 hold one of the first few words of the template (prefix filter), must have enough distinct
 words (length filter), and enough of them must lie behind the first shared word (positional
@@ -30,8 +30,8 @@ TEMPLATES = (
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
-# A-Z to lower case; ASCII signs other than letters and digits to spaces, the line feed apart.
-FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 10 if b == 10 else 32
+# A-Z to lower case; ASCII signs other than letters and digits to spaces.
+FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
              for b in range(256))
 
 
@@ -70,7 +70,7 @@ class TemplateJoin:
 
 
 def blocks_of(words: list[bytes], most: int) -> Iterator[list[bytes]]:
-    """The words of a line, whole or in blocks of ``most`` that overlap by half."""
+    """The words of a text, whole or in blocks of ``most`` that overlap by half."""
     yield words[:most]
     for start in range(most // 2, len(words) - most // 2, most // 2):
         yield words[start:start + most]
@@ -93,7 +93,7 @@ def template_word_counts(docs: DataFrame, templates: Sequence[tuple[str, str]])
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
-                  phrases: Mapping[str, str] = PHRASES, threshold: float = 0.8, block_words: int = 64,
+                  phrases: Mapping[str, str] = PHRASES, threshold: float = 0.8,
                   keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the licenses each text names.
 
@@ -103,16 +103,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     share of a template found in a block, 1 if a phrase stands there and 0 if nothing does.
     Null and empty texts have no words and no labels.
     """
-    join = TemplateJoin(templates, template_word_counts(docs, templates), threshold)
+    counts, by_length = template_word_counts(docs, templates), {}
+    for label, text in templates:
+        if length := len(words_of(text)):
+            by_length.setdefault(length, []).append((label, text))
+    joins = {length: TemplateJoin(some, counts, threshold) for length, some in by_length.items()}
     spelled = [(words_of(p), label) for p, label in phrases.items()]
     last_words = {p[-1] for p, _ in spelled}
-    known = {w for _, words, _ in join.templates for w in words}
+    known = {w for join in joins.values() for _, words, _ in join.templates for w in words}
 
     def scan(texts: list[str | None]) -> dict:
         rows = []
         for text in texts:
-            folded = (text or "").encode().translate(FOLD)
-            words = folded.split()
+            words = words_of(text)
             places, base, labels, score = [], set(), set(), 0.0
             present = known.union(last_words).intersection(words)
             if present & last_words:
@@ -122,9 +125,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                             if k + 1 >= len(phrase) and words[k + 1 - len(phrase):k + 1] == phrase:
                                 places.append(k + 1 - len(phrase))
                                 base.add(label)
-            if present & join.starts.keys():
-                for line in folded.split(b"\n"):
-                    for block in blocks_of(line.split(), block_words):
+            for length, join in joins.items():
+                if present & join.starts.keys():
+                    for block in blocks_of(words, 2 * length):
                         for label, share in join.match(set(block)):
                             labels.add(label)
                             score = max(score, share)

@@ -149,6 +149,14 @@ def test_license_phrases_and_templates(spark):
     assert (rows[n + 4].n_base, rows[n + 4].labels) == (0, "mit")
 
 
+def test_wrapped_notices_and_long_templates_are_found(spark):
+    whole = " ".join(f"word{k}" for k in range(300))
+    texts = ["x " * 7 + "Licensed under CC\nBY-NC 4.0", "y " * 211 + whole.replace("9 ", "9\n") + " z" * 50, "word1 " * 400]
+    templates = [*licenses.TEMPLATES, ("whole", whole)]
+    found = licenses.scan_licenses(documents(spark, texts), templates).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in found] == [("cc-by-nc", 1), ("whole", 1), ("", 0)]
+
+
 def test_filters_lose_no_match():
     draw = random.Random(4)
     words = [f"w{k}" for k in range(12)]
