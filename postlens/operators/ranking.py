@@ -6,9 +6,11 @@ every ranking is deterministic.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpoint_root
+
 
 def _as_list(x) -> list:
     return [x] if isinstance(x, str) else list(x)
@@ -47,3 +49,26 @@ def top_n_per_group(df: DataFrame, group, metric: str, labels, n: int = 1,
     """
     w = Window.partitionBy(*_as_list(group)).orderBy(*ordering(metric, labels))
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def rank_all(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "rank") -> DataFrame:
+    """``df`` with each row's place (from 1) in ``order``, among all rows or those of its ``group``.
+
+    A window would sort a whole group in one task. Here rows are sorted into ranges over
+    all tasks, and a row's place is its place in its range plus the rows of its group in
+    earlier ranges, known from one row per range and group. ``group`` columns must not be
+    null; rows that ``order`` leaves tied are numbered in any order.
+    """
+    checkpoint_root(df.sparkSession)
+    keys, ranges = list(group), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(k).asc() for k in keys] + list(order)
+    # Row ids hold the range in their upper bits; the checkpoint keeps them the same for both uses.
+    placed = (df.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
+              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_range", F.shiftright("_row", 33)).checkpoint(eager=True))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (placed.groupBy(*keys, "_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows"))
+    return (placed.join(runs, [*keys, "_range"])
+            .withColumn(name, F.col("_row") - F.col("_first") + F.col("_before") + 1)
+            .select(*df.columns, name))
