@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
+    alignment,
     exact_search,
     languages,
     licenses,
+    minhash,
     mixing,
     neighbour_graph,
     packing,
     personal_data,
     repeats,
+    resampling,
     simhash,
     token_counts,
 )
@@ -109,3 +112,21 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, by fixed phrases and by likeness to short notices."""
     return licenses.scan_licenses(documents(spark, folder), keep=["doc_id"])
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the ``benchmark`` texts."""
+    return resampling.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are corpus-wide."""
+    aligned = alignment.align_documents(documents(spark, folder))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of texts with mostly equal word shingles that each document belongs to; the first one is kept."""
+    grouped = minhash.group_near_duplicates(documents(spark, folder))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
