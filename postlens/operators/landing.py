@@ -42,7 +42,7 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
         F.col("j.place.country").alias("country"),
         F.col("j.user.id").alias("user_id"),
         F.col("j.user.verified").alias("verified"),
-        F.col("j.user.followers_count").alias("followers_count"),
+        F.col("j.user.followers_count").cast("long").alias("followers_count"),
         F.col("j.user.created_at").alias("user_created_at"),
         F.col("j.entities.hashtags.text").alias("hashtags"),
         F.col("j.entities.user_mentions.name").alias("mentions"),
@@ -79,10 +79,11 @@ def merged_variant_schema(lines: DataFrame) -> DataFrame:
     ``schema_of_variant_agg`` merges per-partition schemas in a partial aggregation,
     so the whole input is read once and only small schema strings are shuffled.
     """
+    wrapped = F.concat(F.lit('{"object":'), F.col("value"), F.lit("}"))
     return (
-        lines.where(starts_object(F.col("value")))
-        # Inside an outer object a line with text behind its own object does not parse.
-        .select(F.try_parse_json(F.concat(F.lit('{"object":'), F.col("value"), F.lit("}"))).alias("line"))
+        # Inside an outer object, a line with text behind its own object does not parse or adds fields.
+        lines.where(starts_object(F.col("value")) & (F.json_object_keys(wrapped) == F.array(F.lit("object"))))
+        .select(F.try_parse_json(wrapped).alias("line"))
         .where(F.col("line").isNotNull())
         .select(F.variant_get("line", "$.object", "variant").alias("doc"))
         .agg(F.expr("schema_of_variant_agg(doc)").alias("schema"))

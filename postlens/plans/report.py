@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from postlens.operators import analyses, series
 from postlens.plans.outputs import write_result
 from postlens.schema import REPORT_POST_SCHEMA
-from postlens.sources.landed import is_blank, parse_strictly
+from postlens.sources.landed import is_blank, is_whole, parse_strictly
 
 ANALYSES = (
     "top_languages",
@@ -51,8 +51,8 @@ def report_posts(lines: DataFrame) -> DataFrame:
     """Non-blank lines parsed with the report layout; bad lines and notices are all-null rows."""
     line = parse_strictly(F.col("value"), REPORT_POST_SCHEMA)
     return (
-        lines.where(~is_blank(F.col("value"))).select(line.alias("line"))
-        .select(F.when(F.col("line.line_end").isNotNull(), F.col("line.object")).alias("j"))
+        lines.where(~is_blank(F.col("value"))).select("value", line.alias("line"))
+        .select(F.when(is_whole(F.col("value"), F.col("line")), F.col("line.object")).alias("j"))
         .select("j.lang", "j.place", "j.user", "j.entities")
     )
 

@@ -11,14 +11,15 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 _HASHTAG = T.StructType([T.StructField("text", T.StringType())])
 
-# The layout the ten standard analyses read: eight leaf fields, all nullable.
+# The layout the ten standard analyses read: eight leaf fields, all nullable. Follower
+# counts are read as doubles, since collectors may write them as 3.0.
 REPORT_POST_SCHEMA = T.StructType([
     T.StructField("lang", T.StringType()),
     T.StructField("place", T.StructType([T.StructField("country", T.StringType())])),
     T.StructField("user", T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("verified", T.BooleanType()),
-        T.StructField("followers_count", T.LongType()),
+        T.StructField("followers_count", T.DoubleType()),
         T.StructField("created_at", T.StringType()),
     ])),
     T.StructField("entities", T.StructType([
@@ -52,7 +53,7 @@ LANDED_LINE_SCHEMA = T.StructType([
         T.StructField("screen_name", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("verified", T.BooleanType()),
-        T.StructField("followers_count", T.LongType()),
+        T.StructField("followers_count", T.DoubleType()),
         T.StructField("created_at", T.StringType()),
     ])),
     T.StructField("entities", T.StructType([

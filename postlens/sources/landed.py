@@ -41,13 +41,28 @@ def starts_object(value: Column) -> Column:
 def parse_strictly(value: Column, schema: T.StructType) -> Column:
     """``object, line_end`` and a corrupt flag: a line parsed as one JSON object, in one pass.
 
-    The line is put into an outer object in front of the field ``line_end``. If the line
-    is cut off, or goes on after its object, the parser does not get that far and
-    ``line_end`` is null. If it does and the flag is set, a field has the wrong type.
+    The line is put into an outer object in front of the field ``line_end``, a hash of the
+    line. ``is_whole`` tells whether the line is one complete object; if so and the flag is
+    set, a field has the wrong type.
     """
-    wrapped = T.StructType([T.StructField("object", schema), T.StructField("line_end", T.IntegerType()),
+    wrapped = T.StructType([T.StructField("object", schema), T.StructField("line_end", T.LongType()),
                             T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.from_json(F.concat(F.lit('{"object":'), value, F.lit(',"line_end":1}')), wrapped, _PARSE_OPTIONS)
+    return F.from_json(_wrapped(value), wrapped, _PARSE_OPTIONS)
+
+
+def _wrapped(value: Column) -> Column:
+    return F.concat(F.lit('{"object":'), value, F.lit(',"line_end":'), F.xxhash64(value).cast("string"), F.lit("}"))
+
+
+def is_whole(value: Column, line: Column) -> Column:
+    """Whether a line, parsed as ``line`` by ``parse_strictly``, is one complete JSON object.
+
+    A line that is cut off never gets to ``line_end``. One that goes on after its object
+    adds fields of its own, or brings a ``line_end`` that is not its hash.
+    """
+    fields = F.json_object_keys(_wrapped(value))
+    return F.coalesce(starts_object(value) & (line["line_end"] == F.xxhash64(value))
+                      & (fields == F.array(F.lit("object"), F.lit("line_end"))), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -60,11 +75,11 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     flagged = F.col("_line")[CORRUPT_COLUMN].isNotNull()
     return (
         lines.withColumn("_line", parse_strictly(v, LANDED_LINE_SCHEMA))
-        .withColumn("j", F.col("_line.object"))
+        .withColumn("j", F.when(is_whole(v, F.col("_line")), F.col("_line.object")))
         .withColumn(
             "kind",
             F.when(is_blank(v), F.lit(BLANK))
-            .when(~starts_object(v) | F.col("_line.line_end").isNull(), F.lit(MALFORMED))
+            .when(F.col("j").isNull(), F.lit(MALFORMED))
             .when(flagged, F.lit(MISTYPED))
             .when(F.col("j.delete").isNotNull(), F.lit(DELETE))
             .when(F.col("j.limit").isNotNull(), F.lit(LIMIT))

@@ -33,6 +33,11 @@ SAMPLE_LINES = [
     "{'id': 15, 'u': 1}",
     '{"id": 16, "t": 2.0, "s": {"r": NaN}',
     '{"id": 17, "t": 2.0, "q": 3}',
+    '{"id": 18},"x":2',
+    '{"id": 3},"object":{"id": 19}',
+    '{"delete": {"status": {"id": 1}}},"x":{}',
+    '{"id": 20},"line_end":1} {"x":2',
+    '{"id": 21, "user": {"id": 8, "followers_count": 3.0}}',
 ]
 
 _SPEC = {
@@ -40,7 +45,7 @@ _SPEC = {
     ("user",): dict,
     ("place",): dict,
     ("user", "id"): int,
-    ("user", "followers_count"): int,
+    ("user", "followers_count"): float,
     ("user", "verified"): bool,
 }
 
@@ -48,6 +53,8 @@ _SPEC = {
 def _is(v, kind):
     if kind is int:
         return isinstance(v, int) and not isinstance(v, bool)
+    if kind is float:
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
     return isinstance(v, kind)
 
 
@@ -188,7 +195,8 @@ def test_sample_kinds(spark):
     bad = {r.line_id: r.reason for r in landing.corrupt_lines(sample_lines(spark)).collect()}
     assert bad == {1: "mistyped", 2: "mistyped", 3: "mistyped", 4: "mistyped", 5: "mistyped",
                    6: "mistyped", 9: "malformed", 10: "malformed", 11: "malformed",
-                   17: "malformed", 18: "malformed", 19: "malformed", 20: "malformed"}
+                   17: "malformed", 18: "malformed", 19: "malformed", 20: "malformed",
+                   22: "malformed", 23: "malformed", 24: "malformed", 25: "malformed"}
     rows = {r.line_id: r for r in landing.ingest_rows(sample_lines(spark)).collect()}
     assert 12 not in rows and 13 not in rows
     assert rows[0].hashtags == ["Spark", None] and not rows[0].is_corrupt
