@@ -89,9 +89,14 @@ def merge_author_profiles(profiles: DataFrame, t: DataFrame, archived: DataFrame
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("post_count")))
     updates = (author_profiles(t).drop("post_count").join(added, "user_id", "left")
                .fillna(0, ["post_count"]))
+    return latest_profiles(profiles.unionByName(updates))
+
+
+def latest_profiles(profiles: DataFrame) -> DataFrame:
+    """One row per author from several: the profile on the latest post, and all posts counted."""
     latest = F.max_by(F.struct(*_PROFILE), F.struct("last_tweet_id", "last_received_at"))
     return (
-        profiles.unionByName(updates).groupBy("user_id")
+        profiles.groupBy("user_id")
         .agg(latest.alias("p"), F.sum("post_count").alias("post_count"))
         .select("user_id", *[f"p.{c}" for c in _PROFILE], "post_count")
     )
