@@ -1,7 +1,7 @@
 """Named jobs over a data folder.
 
 Each function takes ``(spark, folder)``, where ``folder`` holds the Parquet tables
-``tweets``, ``tweet_json`` and ``places``, and returns the job's result as a DataFrame.
+``tweets``, ``tweet_json``, ``places`` and ``replies``, and returns the job's result as a DataFrame.
 Jobs that must also write tables write them to a fresh folder under the cluster's
 shared checkpoint folder (see ``postlens.session``) and return what they wrote.
 """
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from postlens.operators import (
     analyses,
     authors,
+    conversations,
     graph,
     hashtags,
     landing,
     mentions,
+    profiles,
     relations,
     rollups,
     series,
@@ -23,9 +25,9 @@ from postlens.operators import (
 )
 from postlens.ml import authors as author_models
 from postlens.ml import language, topics
-from postlens.plans import archive, outputs, report, views
+from postlens.plans import archive, nightly, outputs, report, views
 from postlens.session import run_folder
-from postlens.sources import read_places, read_tweet_json, read_tweets
+from postlens.sources import read_places, read_replies, read_tweet_json, read_tweets
 
 
 def top_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +334,12 @@ def incremental_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.apply(batch_id, batch)
 
 
+def nightly_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the deliveries day by day into new standing tables; returns what each load changed."""
+    standing = nightly.StandingArchive(spark, run_folder(spark, "standing_archive"))
+    return nightly.load_by_day(standing, read_tweets(spark, folder))
+
+
 # -- the mention graph ---------------------------------------------------------------
 
 def mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,3 +394,21 @@ def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_posting_hours(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.country_posting_hours(read_tweets(spark, folder))
+
+
+# -- conversations, profiles and weekly lists ----------------------------------------
+
+def conversation_threads(spark: SparkSession, folder: str) -> DataFrame:
+    return conversations.conversation_threads(read_replies(spark, folder), read_tweets(spark, folder))
+
+
+def copied_reply_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return conversations.copied_reply_campaigns(read_replies(spark, folder))
+
+
+def archive_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.column_profile(read_tweets(spark, folder))
+
+
+def weekly_report_movers(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.weekly_report_movers(read_tweets(spark, folder))

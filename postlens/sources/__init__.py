@@ -7,7 +7,7 @@ from postlens.sources.landed import (
     read_landed_files,
     read_post_json,
 )
-from postlens.sources.tables import read_places, read_table, read_tweet_json, read_tweets
+from postlens.sources.tables import read_places, read_replies, read_table, read_tweet_json, read_tweets
 
 __all__ = [
     "deleted_ids",
@@ -16,6 +16,7 @@ __all__ = [
     "read_landed_files",
     "read_post_json",
     "read_places",
+    "read_replies",
     "read_table",
     "read_tweet_json",
     "read_tweets",

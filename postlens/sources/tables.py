@@ -1,8 +1,8 @@
 """Parquet tables of a data folder.
 
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``):
-``tweets`` (the post archive, nested), ``tweet_json`` (raw landed lines) and
-``places`` (the place directory). Reads are lazy; Catalyst prunes nested columns and
+``tweets`` (the post archive, nested), ``tweet_json`` (raw landed lines),
+``places`` (the place directory) and ``replies`` (posts that answer or quote others). Reads are lazy; Catalyst prunes nested columns and
 pushes filters into the Parquet scan.
 """
 
@@ -30,3 +30,8 @@ def read_tweet_json(spark: SparkSession, folder: str) -> DataFrame:
 def read_places(spark: SparkSession, folder: str) -> DataFrame:
     """The place directory, keyed by place_id."""
     return read_table(spark, folder, "places")
+
+
+def read_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that answer or quote another post, keyed by post_id."""
+    return read_table(spark, folder, "replies")

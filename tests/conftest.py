@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tweets", "tweet_json", "places")
+TABLES = ("tweets", "tweet_json", "places", "replies")
 
 
 def data_root() -> str:
