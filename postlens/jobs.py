@@ -24,7 +24,7 @@ from postlens.operators import (
     sketches,
 )
 from postlens.ml import authors as author_models
-from postlens.ml import language, topics
+from postlens.ml import countries, language, topics
 from postlens.plans import archive, nightly, outputs, report, views
 from postlens.session import run_folder
 from postlens.sources import read_places, read_replies, read_tweet_json, read_tweets
@@ -372,6 +372,11 @@ def verified_author_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def country_for_untagged_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the country of posts without one; writes the model and its held-out accuracy."""
+    return countries.country_for_untagged_posts(spark, read_tweets(spark, folder), run_folder(spark, "post_countries"))
+
+
 def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return topics.cluster_tags(read_tweets(spark, folder))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import jobs
-from postlens.ml import language
+from postlens.ml import countries, language
 from postlens.sources import read_tweets
 from tests.conftest import sf_dir
 
@@ -47,3 +47,16 @@ def test_hashtag_topics_cover_every_tag(spark, duck):
     exact = dict(duck("odd").sql(sketches.EXACT_HASHTAG_COUNTS_SQL).fetchall())
     assert set(got) == set(exact)
     assert all(0 <= topic < 8 and n == exact[text] for text, (topic, n) in got.items())
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_countries_of_untagged_posts(spark, tmp_path, table):
+    t = read_tweets(spark, sf_dir(table))
+    found = {r.tweet_id: r.predicted_country for r in countries.country_for_untagged_posts(spark, t, str(tmp_path)).collect()}
+    country = {r.tweet_id: r.country for r in t.groupBy("tweet_id").agg(F.max("place.country").alias("country")).collect()}
+    assert found.keys() == {k for k, c in country.items() if c is None or k % 10 == 0}
+    assert set(found.values()) <= {c for k, c in country.items() if c is not None and k % 10}
+    held = [(c, found[k]) for k, c in country.items() if c is not None and k % 10 == 0]
+    accuracy = spark.read.parquet(str(tmp_path / "accuracy")).first()
+    assert accuracy.posts == len(held) and abs(accuracy.accuracy - sum(a == b for a, b in held) / len(held)) < 1e-9
+    assert accuracy.accuracy >= 0.8 or len(held) < 300
