@@ -9,7 +9,6 @@ batch of documents takes as many steps as a segment has bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from postlens.llm.frames import seeded_sample, with_text_results
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _read(bytes_at: np.ndarray, table: np.ndarray, recurrent: np.ndarray, trace: list | None = None) -> np.ndarray:
@@ -174,7 +172,7 @@ def identify_languages(docs: DataFrame, model: ByteLabeller | None, keep: list[s
 
     def label(texts: list[str | None]) -> dict:
         lang, score = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        written = [k for k, t in enumerate(texts) if model and t and LETTER.search(t)]
+        written = [k for k, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         if written:
             pooled = model.pool([texts[k] for k in written])
             for k, best, p in zip(written, pooled.argmax(axis=1), pooled.max(axis=1)):

@@ -52,7 +52,7 @@ class TextEncoder:
         self.split = regex.compile(
             rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{space}\p{{L}}\p{{N}}]+").findall
         self.special = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
-        self.encode_whole = tokenizer.encode
+        self.cut_special = regex.compile(b"(" + b"|".join(regex.escape(s.encode()) for s in self.special) + b")").split
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.most_words = most_words
@@ -66,9 +66,7 @@ class TextEncoder:
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
-        if "<|" in text and any(s in text for s in self.special):
-            ids = b"".join([self.raw[k] for k in self.encode_whole(text, add_special_tokens=False).ids])
-        elif (low := text.lower()).isalpha() and (text.isascii() or "Σ" not in text and is_normalized("NFC", text)):
+        if (low := text.lower()).isalpha() and (text.isascii() or "Σ" not in text and is_normalized("NFC", text)):
             ids = self._part(low)
         else:
             text = text if text.isascii() else self.normalize(text)
@@ -77,6 +75,13 @@ class TextEncoder:
         return ids
 
     def encode(self, text: bytes) -> bytes:
+        """Ids of the whole text; special tokens count as such only if spelled exactly."""
+        if b"<|" in text and len(parts := self.cut_special(text)) > 1:
+            return b"".join([self.raw[self.special[part.decode()]] if k % 2 else self._encode(part)
+                             for k, part in enumerate(parts)])
+        return self._encode(text)
+
+    def _encode(self, text: bytes) -> bytes:
         words = text.lower().split()
         found = list(map(self.known.get, words))
         if None in found:
@@ -86,14 +91,14 @@ class TextEncoder:
         return b"".join(found)
 
 
-ENCODERS: dict[str, TextEncoder] = {}
+ENCODERS: dict[tuple[str, int], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, most_words: int) -> TextEncoder:
     """The Python worker's encoder for ``path``, kept for its later tasks."""
-    if path not in ENCODERS:
-        ENCODERS[path] = TextEncoder(path)
-    return ENCODERS[path]
+    if (path, most_words) not in ENCODERS:
+        ENCODERS[path, most_words] = TextEncoder(path, most_words)
+    return ENCODERS[path, most_words]
 
 
 def pack_lengths(lengths: Sequence[int], contexts: Sequence[int] = CONTEXTS) -> list[list[tuple[int, int, int]]]:
@@ -156,20 +161,21 @@ def step_groups(windows: Sequence[Sequence[tuple[int, int, int]]], step_tokens:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1,
                    contexts: Sequence[int] = CONTEXTS, group_tokens: int = 4_000_000,
-                   step_tokens: int = 131_072) -> DataFrame:
+                   step_tokens: int = 131_072, cached_words: int = 400_000) -> DataFrame:
     """One row per piece of ``docs`` (``doc_id, text``): where it comes from and where it lies.
 
     A document's ids end with ``end_id``, so a null or empty text is one token long.
     ``start`` counts the document's ids before the piece, ``offset`` those before it in its
     sequence; ``context`` is the sequence's length and ``step_group`` the training step it
-    is dealt to. Rows repeated with the same id are packed each on its own.
+    is dealt to. Rows repeated with the same id are packed each on its own. A Python worker
+    keeps the ids of up to ``cached_words`` words, about 0.5 KB each.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     contexts = tuple(sorted(contexts))
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode, base = encoder(path).encode, TaskContext.get().partitionId() << 33
+        encode, base = encoder(path, cached_words).encode, TaskContext.get().partitionId() << 33
         made = steps = held = 0
         names: list[int | None] = []
         ids: list[bytes] = []

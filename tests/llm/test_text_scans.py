@@ -97,6 +97,8 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert len(found) == 60 and sum(r.lang == r.lang_pred for r in found) >= 57
     assert all(0 <= r.score <= 1 for r in found)
     odd = {r.doc_id: r for r in languages.identify_languages(documents(spark, ODD_TEXTS), model).collect()}
+    signs = languages.identify_languages(documents(spark, ["①②③", "½", "Ⅷ", "12 %"]), model).collect()
+    assert {r.lang_pred for r in signs} == {"und"}
     assert [odd[k].lang_pred for k in range(4)] == ["und"] * 4 and odd[0].score == 0
     assert odd[7].lang_pred in letters
     assert languages.learn_languages(docs.limit(0)) is None
@@ -180,6 +182,15 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_only_exact_special_tokens_are_special():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, own = Tokenizer.from_file(path), packing.TextEncoder(path)
+    for text in ("<|ENDOFTEXT|>", "<|EndOfText|><|endoftext|>", "a<|endoftext|>B <|startoftext|>", "<|endoftext|", "É <| x"):
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_covers_each_token_once_without_padding(spark):
     docs = documents(spark, ODD_TEXTS + [prose(k, 5 * k) for k in range(100)])
     rows = packing.pack_documents(docs, group_tokens=30_000).collect()
