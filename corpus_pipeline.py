@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents' tokens into training sequences."""
-    return packing.pack_documents(docs)
+    """Packs the documents' tokens into training sequences.
+
+    Its Python workers stay for the other stages of later runs, so they keep few words.
+    """
+    return packing.pack_documents(docs, cached_words=50_000)
 
 
 STAGES = [
