@@ -64,6 +64,7 @@ class TokenizerPair:
         self.sizes_a, self.sizes_b = (np.array(list(map(len, b))) for b in (self.bytes_a, self.bytes_b))
         self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
 
+
     def encode(self, text: str) -> Iterator[tuple[list[int], list[int]] | None]:
         """Both tokenizers' ids of a space and the text, part by part; None if a part is not spelled like the text.
 
@@ -71,10 +72,9 @@ class TokenizerPair:
         cut there and each part encoded on its own.
         """
         for part in text_parts(text):
-            a, b, spaced = self.encode_a(" " + part), self.encode_b(part), (" " + part).encode()
-            same = (b"".join(map(self.bytes_a.__getitem__, a)) == spaced
-                    and b"".join(map(self.bytes_b.__getitem__, b)) == spaced)
-            yield (a, b) if same else None
+            spaced, b = " " + part, self.encode_b(part)
+            # The byte-level tokens always spell the text.
+            yield (self.encode_a(spaced), b) if b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode() else None
 
 
 def text_parts(text: str, size: int = 200_000) -> Iterator[str]:
@@ -99,30 +99,38 @@ def tokenizer_pair(*paths: str) -> TokenizerPair:
     return PAIRS[paths]
 
 
-def common_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, bool]]:
-    """Runs of tokens ``a[i:k]``, ``b[j:m]`` as (i, k, j, m, equal), in order, given where the tokens end.
+def common_cuts(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of either side lie before each common cut, from 0 to all, given where the tokens end.
 
-    Each run covers the same bytes on both sides. A run is one group, without a common end
-    inside; or all its ends are ``equal``, and each of its tokens is a group.
+    Tokens between two neighbouring cuts are a group: they cover the same bytes and have no
+    common end inside.
     """
+    cuts_a, cuts_b = [0], [0]
     todo = [(0, len(a), 0, len(b))]
     while todo:
         i, k, j, m = todo.pop()
-        if k - i == m - j and (k - i == 1 or a[i:k] == b[j:m]):
-            yield i, k, j, m, True
+        if k - i == 1 or m - j == 1:
+            cuts_a.append(k)
+            cuts_b.append(m)
+            continue
+        if k - i == m - j and a[i:k] == b[j:m]:  # each end is common
+            cuts_a.extend(range(i + 1, k + 1))
+            cuts_b.extend(range(j + 1, m + 1))
             continue
-        at = low = high = (i + k - 1) // 2  # tried first; then the ends around it, nearest first
-        while i <= at < k - 1 and m - j > 1:
+        at = low = high = middle = (i + k - 1) // 2  # tried first; then the ends around it, nearest first
+        while i <= at < k - 1:
             other = bisect_left(b, a[at], j, m)
             if b[other] == a[at]:
-                todo += [(at + 1, k, other + 1, m), (i, at + 1, j, other + 1)]
+                todo += (at + 1, k, other + 1, m), (i, at + 1, j, other + 1)
                 break
-            if high < k - 2 and high - at <= at - low or low == i:
+            if high < k - 2 and high - middle <= middle - low or low == i:
                 at = high = high + 1
             else:
                 at = low = low - 1
         else:
-            yield i, k, j, m, False
+            cuts_a.append(k)
+            cuts_b.append(m)
+    return cuts_a, cuts_b
 
 
 def align_text(pair: TokenizerPair, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
@@ -136,11 +144,9 @@ def align_text(pair: TokenizerPair, text: str | None) -> tuple[int, int, int, st
         a, b = map(np.array, part)
         ends_a, ends_b = np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b])
         names_a, names_b = (list(map(pair.names.__getitem__, ids)) for ids in part)
-        for i, k, j, m, equal in common_groups(ends_a.tolist(), ends_b.tolist()):
-            if equal:
-                groups += map("|".join, zip(names_a[i:k], names_b[j:m]))
-            else:
-                groups.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
+        cuts_a, cuts_b = common_cuts(ends_a.tolist(), ends_b.tolist())
+        groups += [f"{names_a[i]}|{names_b[j]}" if k - i == m - j == 1 else f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}"
+                   for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         # Between two neighbouring cuts of either side lies one token of each.
         ends = np.zeros(ends_a[-1] + 1, bool)
         ends[ends_a] = ends[ends_b] = True
@@ -150,11 +156,20 @@ def align_text(pair: TokenizerPair, text: str | None) -> tuple[int, int, int, st
     return n_a, n_b, len(groups), ";".join(groups), np.concatenate(links)
 
 
+def pack(links: np.ndarray) -> bytes:
+    """Sorted links as bytes, the first byte of each, then the second and so on, which compresses well."""
+    return np.sort(links).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(links: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(links.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0]
+
+
 def align_documents(docs: DataFrame, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, groups, block, links`` for each row of ``docs`` (``doc_id, text``).
 
-    ``groups`` spells the ids as ``a1,a2|b1;a3|b2,b3``. ``links`` holds one number for each
-    two tokens that overlap, ``a << 32 | b`` as 64-bit integers. ``block`` numbers runs of
+    ``groups`` spells the ids as ``a1,a2|b1;a3|b2,b3``. ``links`` holds one packed
+    number for each two tokens that overlap, ``a << 32 | b``. ``block`` numbers runs of
     rows with a bounded number of links. A text that is null, empty or not
     spelled like its tokens has none.
     """
@@ -168,7 +183,7 @@ def align_documents(docs: DataFrame, byte_path: str | None = None, piece_path: s
                 rows = []
                 for text in batch.column(1).slice(low, 200):
                     *counts, groups, links = align_text(pair, text.as_py())
-                    rows.append((*counts, groups, block, links.tobytes()))
+                    rows.append((*counts, groups, block, pack(links)))
                     held += len(links)
                     if held > BLOCK_LINKS:
                         block, held = block + 1, 0
@@ -204,7 +219,7 @@ def count_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
                     yield counted()
                     held = []
                 block = own
-                held.append(np.unique(np.frombuffer(links.as_buffer(), np.int64)))
+                held.append(np.unique(unpack(links)))
         if held:
             yield counted()
 
@@ -219,7 +234,7 @@ def count_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
         pair, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
         rows = []
         for links in docs["links"]:
-            at = np.searchsorted(pair, np.frombuffer(links.as_buffer(), np.int64))
+            at = np.searchsorted(pair, unpack(links))
             rows.append((len(at), int(best[at].sum()), int(n[at].sum())))
         docs = docs.drop_columns(["block", "links"])
         for name, column in zip(("n_links", "n_best", "count_sum"), zip(*rows)):
