@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.session import checkpoint_root
@@ -17,6 +18,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Joins that run inside shuffle both sides.
+
+    The tables that joins broadcast are built in the driver and stay there for a while, so
+    those of many rounds in a row can fill its memory.
+    """
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def with_text_results(docs: DataFrame, function: Callable[[list[str | None]], dict], schema: str,
                       keep: list[str] | None = None, rows: int = 500) -> DataFrame:
     """``docs`` with the columns that ``function`` makes from lists of up to ``rows`` texts.

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.frames import checkpointed, map_columns
+from postlens.llm.frames import checkpointed, map_columns, without_broadcasts
 from postlens.operators.graph import connected_components
 
 POSTED, COUNTED = 32, 128
@@ -114,45 +114,44 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def rare_postings(sets: DataFrame, matches: int) -> DataFrame:
-    """``value, listed, digest, counted``: each set under the rarest of its values that it must share.
+    """``value, listed, node, counted``: each set under the rarest of its values that it must share.
 
     ``listed`` is the length of the value's list. Values of a single set meet nothing and
     are left out, but take places among the rarest.
     """
-    posted = sets.select("digest", F.explode("posted").alias("value"))
+    posted = sets.select("node", F.explode("posted").alias("value"))
     shared = posted.groupBy("value").agg(F.count(F.lit(1)).alias("listed")).where(F.col("listed") > 1)
-    rare = (posted.join(shared, "value").groupBy("digest")
+    rare = (posted.join(shared, "value").groupBy("node")
             .agg(F.array_sort(F.collect_list(F.struct("listed", "value"))).alias("lists"))
             # The values of this set alone, POSTED less the shared ones, come first.
-            .select("digest", F.slice("lists", 1, F.greatest(F.lit(0), F.size("lists") - (matches - 1))).alias("lists"))
+            .select("node", F.slice("lists", 1, F.greatest(F.lit(0), F.size("lists") - (matches - 1))).alias("lists"))
             .where(F.size("lists") > 0))
-    return (rare.join(sets.select("digest", "counted"), "digest")
-            .select("digest", "counted", F.explode("lists").alias("of")).select("of.value", "of.listed", "digest", "counted"))
+    return (rare.join(sets.select("node", "counted"), "node")
+            .select("node", "counted", F.explode("lists").alias("of")).select("of.value", "of.listed", "node", "counted"))
 
 
 def merge_lists(postings: DataFrame, matches: int) -> DataFrame:
     """Pairs ``a, b`` of sets that share a list and at least ``matches`` coordinates."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for values, names, coordinates in _whole_lists(batches):
+        for values, nodes, coordinates in _whole_lists(batches):
             here, shift = np.arange(len(values)), 1
             while len(here := here[here + shift < len(values)]) and len(here := here[values[here] == values[here + shift]]):
                 for low in range(0, len(here), 100_000):
                     a = here[low:low + 100_000]
                     a = a[(coordinates[a] == coordinates[a + shift]).sum(axis=1) >= matches]
-                    yield {"a": names.take(a), "b": names.take(a + shift)}
+                    yield {"a": nodes[a], "b": nodes[a + shift]}
                 shift += 1
 
-    ordered = postings.select("value", "digest", "counted").repartition("value").sortWithinPartitions("value", "digest")
-    return map_columns(ordered, merge, "a binary, b binary").distinct()
+    ordered = postings.select("value", "node", "counted").repartition("value").sortWithinPartitions("value", "node")
+    return map_columns(ordered, merge, "a long, b long").distinct()
 
 
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """Values, set names and coordinates of sorted postings; no list is split between two yields."""
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Values, sets and coordinates of sorted postings; no list is split between two yields."""
     held: pa.Table | None = None
 
-    def columns(table: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        table = table.combine_chunks()
-        return (table["value"].to_numpy(), table["digest"].combine_chunks(),
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (table["value"].to_numpy(), table["node"].to_numpy(),
                 np.frombuffer(b"".join(table["counted"].to_pylist()), np.uint8).reshape(-1, COUNTED))
 
     for batch in batches:
@@ -169,7 +168,7 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """``digest, hashes`` of the ``wanted`` sets (``doc_id, digest``), read again from their documents."""
+    """``node, hashes`` of the ``wanted`` sets (``doc_id, digest, node``), read again from their documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
@@ -177,48 +176,46 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
                 yield {"digest": list(map(xxhash.xxh3_128_digest, sets)), "hashes": sets}
 
     texts = docs.join(wanted, "doc_id", "left_semi").select(F.col("text").cast("binary"))
-    # Ids may repeat with other texts, so sets are picked by their name as well.
-    return (map_columns(texts, run, "digest binary, hashes binary").join(wanted.select("digest"), "digest", "left_semi")
-            .groupBy("digest").agg(F.first("hashes").alias("hashes")))
-
-
-def alike(a: int, b: int, shared: int, percent: int) -> bool:
-    return 100 * shared >= percent * (a + b - shared)
+    # Ids may repeat with other texts, so sets are picked by their digest as well.
+    return (map_columns(texts, run, "digest binary, hashes binary").join(wanted.select("digest", "node"), "digest")
+            .select("node", "hashes").dropDuplicates(["node"]))
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose whole sets are at least ``percent`` alike."""
+    def alike(x: np.ndarray, y: np.ndarray) -> bool:
+        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+            return False
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            good = []
-            for k in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(c)[k].as_buffer(), np.uint64) for c in (2, 3))
-                if alike(len(x), len(y), 0 if min(len(x), len(y)) * 100 < percent * max(len(x), len(y))
-                         else len(np.intersect1d(x, y, assume_unique=True)), percent):
-                    good.append(k)
-            yield {"a": batch.column(0).take(pa.array(good, pa.int64())), "b": batch.column(1).take(pa.array(good, pa.int64()))}
+            good = [alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
+                    for x, y in zip(batch.column(2), batch.column(3))]
+            yield {"a": batch.column(0).filter(pa.array(good, pa.bool_())), "b": batch.column(1).filter(pa.array(good, pa.bool_()))}
 
-    both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("hashes").alias("x")), "a")
-            .join(sets.select(F.col("digest").alias("b"), F.col("hashes").alias("y")), "b"))
-    return map_columns(both.select("a", "b", "x", "y"), check, "a binary, b binary")
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b"))
+    return map_columns(both.select("a", "b", "x", "y"), check, "a long, b long")
 
 
 def link_clusters(members: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Links ``a, b`` that join all sets of a cluster (``cluster, digest``) that are alike.
+    """Links ``a, b`` that join all sets of a cluster (``cluster, node``) that are alike.
 
     A cluster is dealt to blocks of about ``block`` sets, and each two blocks are compared in
     a task of their own. A set's shingles are looked up among all others' at once.
     """
     sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    dealt = (members.join(sizes, "cluster").join(sets, "digest")
-             .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+    dealt = (members.join(sizes, "cluster").join(sets, "node")
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "digest", "hashes"))
+                     "own", "node", "hashes"))
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
-        block, names = table["own"].to_numpy(), table["digest"].combine_chunks()
+        block, nodes = table["own"].to_numpy(), table["node"].to_numpy()
         sizes = np.array([len(s) for s in sets])
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -237,9 +234,9 @@ def link_clusters(members: DataFrame, sets: DataFrame, percent: int, block: int)
                     group[group == group[other]] = group[k]
                     left.append(k)
                     right.append(other)
-        return pa.table({"a": names.take(pa.array(left, pa.int64())), "b": names.take(pa.array(right, pa.int64()))})
+        return pa.table({"a": nodes[np.array(left, int)], "b": nodes[np.array(right, int)]})
 
-    return dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a binary, b binary")
+    return dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80, longest_list: int = 256,
@@ -255,25 +252,27 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80,
     ``block`` sets. A pair at the similarity limit is missed with a probability of a few
     millionths, if it agrees on unusually few coordinates.
     """
+    spark = docs.sparkSession
     found = checkpointed(signatures(docs, shingle))
     sets = checkpointed(found.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("digest")
                         .agg(F.min("doc_id").alias("doc_id"), F.first("posted").alias("posted"),
-                             F.first("counted").alias("counted")))
+                             F.first("counted").alias("counted"))
+                        .withColumn("node", F.monotonically_increasing_id()))
     postings = checkpointed(rare_postings(sets, least_matches(POSTED, percent)))
     pairs = checkpointed(merge_lists(postings.where(F.col("listed") <= longest_list), least_matches(COUNTED, percent)))
-    long = postings.where(F.col("listed") > longest_list)
-    first = long.groupBy("value").agg(F.min("digest").alias("src"))
-    clusters = (connected_components(docs.sparkSession, long.join(first, "value").select("src", F.col("digest").alias("dst")))
-                .select(F.col("component_id").alias("cluster"), F.col("user_id").alias("digest")))
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).union(clusters.select("digest")).distinct()
-    full = checkpointed(whole_sets(docs, sets.select("doc_id", "digest").join(wanted, "digest"), shingle))
-    links = confirm_pairs(pairs, full, percent).union(link_clusters(clusters, full, percent, block))
-    linked = connected_components(docs.sparkSession, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    named = sets.select("digest", "doc_id").join(
-        linked.select(F.col("user_id").alias("digest"), F.col("component_id").alias("component")), "digest")
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    joined = named.join(smallest, "component").select("digest", "smallest")
-    names = (sets.select("digest", "doc_id").join(joined, "digest", "left")
-             .select("digest", F.coalesce("smallest", "doc_id").alias("component_id")))
+    long = postings.where(F.col("listed") > longest_list).select("value", "node")
+    with without_broadcasts(spark):
+        first = long.groupBy("value").agg(F.min("node").alias("src"))
+        clusters = (connected_components(spark, long.join(first, "value").select("src", F.col("node").alias("dst")))
+                    .select(F.col("component_id").alias("cluster"), F.col("user_id").alias("node")))
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(clusters.select("node")).distinct()
+        full = checkpointed(whole_sets(docs, sets.select("doc_id", "digest", "node").join(wanted, "node"), shingle))
+        links = checkpointed(confirm_pairs(pairs, full, percent).union(link_clusters(clusters, full, percent, block))
+                             .toDF("src", "dst"))
+        linked = connected_components(spark, links).select(F.col("user_id").alias("node"), F.col("component_id").alias("component"))
+        named = checkpointed(sets.select("node", "digest", "doc_id").join(linked, "node", "left")
+                             .withColumn("component", F.coalesce("component", "node")))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = named.join(smallest, "component").select("digest", "component_id")
     return (found.select("doc_id", "n_shingles", "digest").join(names, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
