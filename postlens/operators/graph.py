@@ -18,13 +18,24 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.session import checkpoint_root
+from postlens.session import checkpoint_root, run_folder
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, so that its size is known.
+
+    A checkpoint keeps the size that the optimizer guessed, for a join the product of both
+    sides. Over many rounds of joins that number alone outgrows the driver's memory.
+    """
+    path = run_folder(df.sparkSession, "edges")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _partitioned_by(df: DataFrame, key: str) -> DataFrame:
     """``df`` hash-partitioned on ``key`` into the session's shuffle partitions, kept for reuse."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -97,7 +108,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     pairs = edges.select("src", "dst")
     nodes = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id"))).distinct()
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
-    links = _checkpoint(pairs.where(F.col("src") != F.col("dst"))
+    links = _written(pairs.where(F.col("src") != F.col("dst"))
                         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
     round_no = 0
     while not links.isEmpty():
@@ -113,7 +124,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         first = _checkpoint(first)
         joins = _checkpoint(first.join(first.select(F.col("src").alias("to"), F.col("to").alias("next")), "to")
                             .select("src", F.col("next").alias("to")))
-        links = _checkpoint(
+        links = _written(
             links.join(joins.withColumnRenamed("to", "a"), "src").drop("src")
             .join(joins.select(F.col("src").alias("dst"), F.col("to").alias("b")), "dst")
             .where(F.col("a") != F.col("b"))
