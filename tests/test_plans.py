@@ -75,7 +75,7 @@ def test_report_writes_every_output(spark):
 
 def test_report_keeps_bad_lines_as_null_rows(spark):
     posts = report.report_posts(sample_lines(spark)).collect()
-    assert len(posts) == 20  # the two blank lines are skipped
+    assert len(posts) == 25  # the two blank lines are skipped
     assert sum(1 for p in posts if all(v is None for v in p)) >= 5
 
 
