@@ -159,6 +159,34 @@ def test_wrapped_notices_and_long_templates_are_found(spark):
     assert [(r.labels, r.score) for r in found] == [("cc-by-nc", 1), ("whole", 1), ("", 0)]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the BSD License", "bsd"),
+    ("Licensed under the Mozilla Public License, Version 2.0", "mpl"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC\nBY-NC-SA 4.0", "cc-by-nc-sa"),
+    ("Released under the Example License", ""),
+    ("Licensed under CC BY 4.0. " + "x " * 40 + "Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided "
+     "that the following conditions\n# are met:", "bsd"),
+    # The phrase "general public license" stands in this notice too.
+    ("This work is licensed under the GNU Lesser General Public License, version 3", "gpl,lgpl"),
+])
+def test_alike_notices_are_told_apart(text, labels):
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, {}, 0.8)
+    words = licenses.words_of("some words before " + text + " and behind")
+    found = finder.find(words, finder.known.intersection(words))
+    assert sorted(found) == [k for k in labels.split(",") if k and (k != "gpl" or "Lesser" not in text)]
+
+
+def test_positional_filter_rejects_pairs_without_a_match():
+    join = licenses.TemplateJoin([("t", "a b c d e")], dict(zip([b"a", b"b", b"c", b"d", b"e"], range(5))), 0.6)
+    assert list(join.candidates({b"c", b"d"})) == [] and list(join.candidates({b"c", b"d", b"e"})) == [0]
+    both = licenses.TemplateJoin([("t", "c d e"), ("u", "a b x")], dict(zip([b"a", b"b", b"x", b"c", b"d", b"e"], range(6))), 0.6)
+    # Three known words, but none lies behind the one that the block shares with the first template.
+    assert list(both.candidates({b"a", b"b", b"c"})) == [1]
+
+
 def test_filters_lose_no_match():
     draw = random.Random(4)
     words = [f"w{k}" for k in range(12)]
