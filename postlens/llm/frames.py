@@ -63,11 +63,11 @@ def map_columns(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 
 
 def seeded_sample(docs: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """At most ``rows`` rows of ``docs``, chosen by a seeded hash of ``doc_id``.
+    """At most ``rows`` rows of ``docs``, chosen by a seeded hash of ``doc_id``, one for each id.
 
     Only ids are sorted; the chosen ones, ``rows`` at most, are broadcast to fetch the
-    other columns.
+    other columns. Of several rows with one id any may be taken.
     """
     chosen = (docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows))
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").dropDuplicates(["doc_id"])
