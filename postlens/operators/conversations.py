@@ -1,10 +1,13 @@
 """Conversations among replies and quotes: threads, and texts that many accounts copy."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.graph import connected_components
-from postlens.operators.ranking import top_n_per_group
 from postlens.session import checkpoint_root
 
 
@@ -65,35 +68,91 @@ def campaign_words(text: Column) -> Column:
         words, lambda w: (w != "") & ~w.startswith("@") & ~w.startswith("http"))))
 
 
-def similar_sets(sets: DataFrame, percent: int = 70, leaders: int = 32) -> DataFrame:
+#: Coordinates in a key, and keys of a set: of sets that share 70% of their words, 2 pairs in a million have no key in common.
+COORDINATES, KEYS = 4, 48
+_draw = np.random.default_rng(7)
+FACTORS = _draw.integers(0, 2**63, COORDINATES * KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
+SHIFTS = _draw.integers(0, 2**64, COORDINATES * KEYS, np.uint64)
+
+
+def set_keys(sets: DataFrame) -> DataFrame:
+    """``key, beside, id, size, odd1, odd2``: each set (``id, words``) once under each of its keys.
+
+    A key is made of the least hashes of the set's words under some hash functions, so two
+    sets have it in common more often the more words they share. ``beside`` is the set's next
+    key. Each word flips one of the 128 bits of ``odd1`` and ``odd2``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, 500):
+                batch = whole.slice(low, 500)
+                size = batch.column(1).value_lengths().to_numpy()
+                hashes = batch.column(1).flatten().to_numpy().view(np.uint64)
+                starts = np.cumsum(size) - size
+                bits = np.uint64(1) << (hashes & np.uint64(63))
+                second = (hashes >> np.uint64(6) & np.uint64(1)).astype(bool)
+                odd = [np.bitwise_xor.reduceat(np.where(own, bits, np.uint64(0)), starts) for own in (second, ~second)]
+                least = np.minimum.reduceat(hashes[:, None] * FACTORS + SHIFTS, starts).reshape(-1, KEYS, COORDINATES)
+                keys = np.broadcast_to(np.arange(KEYS, dtype=np.uint64), least.shape[:2])
+                for k in range(COORDINATES):
+                    keys = (keys ^ least[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
+                    keys ^= keys >> np.uint64(29)
+                columns = [keys, np.roll(keys, -1, axis=1), *(np.repeat(c, KEYS) for c in (
+                    batch.column(0).to_numpy(), size.astype(np.int64), *odd))]
+                yield pa.RecordBatch.from_arrays([pa.array(c.reshape(-1).view(np.int64)) for c in columns],
+                                                 ["key", "beside", "id", "size", "odd1", "odd2"])
+
+    hashed = sets.where(F.size("words") > 0).select(F.col("id").cast("long"), F.transform("words", lambda w: F.xxhash64(w)))
+    return hashed.mapInArrow(run, "key long, beside long, id long, size long, odd1 long, odd2 long")
+
+
+def likely_pairs(keyed: DataFrame, percent: int, near: int) -> DataFrame:
+    """Pairs ``src, dst`` of sets with a common key that may share ``percent`` of their words.
+
+    Sets under one key are sorted by their next key, which brings the most similar together,
+    and each is compared with the ``near`` before it. So up to ``near`` + 1 sets are compared
+    in full. Where a key has more, a set is paired with the closest likely one before it alone:
+    that holds a large group together without listing all its pairs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((6, 0), np.int64)
+        for batch in batches:
+            before = held.shape[1]
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            key, ids, size, odd = rows[0], rows[2], rows[3], rows[4:].view(np.uint64)
+            here, found = np.arange(before, len(key)), []
+            crowded = np.zeros(len(key), bool)
+            crowded[near:] = key[near:] == key[:-near]
+            for back in range(1, near + 1):
+                here = here[here >= back]
+                here = here[key[here] == key[here - back]]
+                if not len(here):
+                    break
+                other = here - back
+                # At most as many bits differ as there are words that only one of the sets has.
+                differ = np.bitwise_count(odd[:, here] ^ odd[:, other]).sum(axis=0, dtype=np.int64)
+                likely = differ * (100 + percent) <= (size[here] + size[other]) * (100 - percent)
+                found.append(np.stack([ids[here[likely]], ids[other[likely]]]))
+                here = here[~(likely & crowded[here])]
+            held = rows[:, -near:]
+            if found:
+                pairs = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["src", "dst"])
+
+    return (keyed.repartition("key").sortWithinPartitions("key", "beside", "id").mapInArrow(run, "src long, dst long")
+            .where("src < dst").distinct())
+
+
+def similar_sets(sets: DataFrame, percent: int = 70, near: int = 32) -> DataFrame:
     """Links ``src, dst`` between sets (``id, words``) that share ``percent`` of all words either has.
 
-    Two such sets share one of the rarest words of each, so each set is listed under those
-    alone; common words make no list. In a list, all sets are compared with up to
-    ``leaders`` of them: short lists are compared in full. In a long one, copies of one text
-    meet through common leaders, and others in each further list they share.
+    Sets meet under common keys, so each is listed a fixed number of times, however many sets
+    there are and however common their words. Likely pairs are confirmed on all their words.
+    In groups of more than ``near`` similar sets, links join the group but not each pair.
     """
-    checkpoint_root(sets.sparkSession)
-    occurrences = sets.select("id", F.explode("words").alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("listed"))
-    listed = (
-        occurrences.join(counts, "word").groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.struct("listed", "word"))).alias("words"))
-        .withColumn("size", F.size("words"))
-        .select("id", "size", F.explode(F.slice(
-            "words", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)).alias("of"))
-        .where(F.col("of.listed") > 1)
-        .select("id", "size", F.col("of.word").alias("word"), F.xxhash64("id", "of.word").alias("draw"))
-        .checkpoint()
-    )
-    first = top_n_per_group(listed, "word", "draw", "id", leaders).select(
-        "word", F.col("id").alias("leader"), F.col("size").alias("leader_size"))
-    near = F.least("size", "leader_size") * 100 >= F.greatest("size", "leader_size") * percent
-    pairs = (listed.join(first, "word").where(near & (F.col("id") != F.col("leader")))
-             .select(F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct())
     words = sets.select("id", "words")
     shared = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(words.toDF("src", "a"), "src").join(words.toDF("dst", "b"), "dst")
+    return (likely_pairs(set_keys(sets), percent, near).join(words.toDF("src", "a"), "src").join(words.toDF("dst", "b"), "dst")
             .where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent).select("src", "dst"))
 
 

@@ -1,6 +1,7 @@
 """Threads, copied texts, column profiles and weekly lists against plain computations."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -75,6 +76,17 @@ def test_large_campaigns_hold_together(spark):
     assert found.where("campaign_id = 0").count() == 3000
 
 
+def test_small_campaigns_among_many_posts_with_the_same_words(spark):
+    """Made-up posts of 12 of 100 words, so that each word is in hundreds; 30 of them are copied twice with one word changed."""
+    draw = random.Random(1)
+    posts = [draw.sample(range(100), 12) for _ in range(3000)]
+    posts += [[100 + k, *posts[n][1:]] for n in range(30) for k in range(2)]
+    rows = [(k, k, " ".join(f"word{w}" for w in own)) for k, own in enumerate(posts)]
+    found = conversations.copied_reply_campaigns(spark.createDataFrame(rows, "post_id long, user_id long, text string"))
+    want = {k: k if k < 30 else (k - 3000) // 2 for k in (*range(30), *range(3000, 3060))}
+    assert {r.post_id: r.campaign_id for r in found.collect()} == want
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_column_profile_equals_counting(spark, table):
     t = read_tweets(spark, sf_dir(table))
