@@ -1,12 +1,14 @@
 """A standing archive that nightly loads bring up to date: posts, author profiles, language counts.
 
 The three tables stand in one folder with a common log. A load writes its tables to a new
-folder and then adds one row to the log, which names the folder that each part of each
-table is in. So readers see all of a load or nothing, and a load that was stopped half-way
-is simply run again. A load whose name is in the log changes nothing.
-
-Posts are kept in slices of neighbouring ids. As ids follow time, a night's deliveries touch
-few slices, and only those are written anew.
+folder and then adds one row to the log, which names that folder. So readers see all of a
+load or nothing, and a load that was stopped half-way is simply run again. A load whose name
+is in the log changes nothing.
+
+A load writes the posts that it brings, merged with what the archive held of them, and lists
+the rows that these replace. Readers leave out replaced rows. So a load writes as much as it
+brings, however many posts the archive holds. Posts are kept in slices of neighbouring ids: as
+ids follow time, a load looks for its posts in few slices.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 from postlens.functions.dates import utc_date
 from postlens.operators.authors import author_profiles, latest_profiles
 from postlens.plans.archive import add_counts, lang_counts
-from postlens.session import checkpoint_root
 
 REPORT = ("load_date DATE, deliveries BIGINT, new_posts BIGINT, repeated_posts BIGINT, "
           "new_authors BIGINT, archive_posts BIGINT")
-LOG = f"load_no BIGINT, {REPORT}, folder STRING, slices MAP<BIGINT, STRING>"
+LOG = f"load_no BIGINT, {REPORT}, folder STRING, slices ARRAY<BIGINT>"
+#: Up to so many replaced rows are sent to every task that looks for them.
+FEW_ROWS = 500_000
 
 
 class StandingArchive:
@@ -45,20 +48,27 @@ class StandingArchive:
         except AnalysisException:  # nothing loaded yet
             return self.spark.createDataFrame([], LOG)
 
-    def _latest(self) -> Row | None:
-        return self.log().orderBy(F.desc("load_no")).first()
+    def _loads(self) -> list[Row]:
+        return self.log().orderBy("load_no").collect()
 
-    def _slices(self, state: Row | None, wanted: set[int] | None = None) -> DataFrame | None:
-        paths = [f"{self.folder}/{f}/posts/slice={s}" for s, f in (state.slices if state else {}).items()
-                 if wanted is None or s in wanted]
+    def _versions(self, loads: list[Row], wanted: set[int] | None = None) -> DataFrame | None:
+        """Post rows of all loads with their ``load_no``, replaced ones too."""
+        paths = [f"{self.folder}/{r.folder}/posts/slice={s}" for r in loads for s in r.slices if wanted is None or s in wanted]
         return self.spark.read.parquet(*paths) if paths else None
 
     def _table(self, state: Row | None, name: str) -> DataFrame | None:
         return self.spark.read.parquet(f"{self.folder}/{state.folder}/{name}") if state else None
 
+    def _latest(self) -> Row | None:
+        return self.log().orderBy(F.desc("load_no")).first()
+
     def posts(self) -> DataFrame | None:
         """Each post once: all columns of its latest delivery, its ``deliveries`` and its ``author_ids``."""
-        return self._slices(self._latest())
+        loads = self._loads()
+        if not loads:
+            return None
+        replaced = self.spark.read.parquet(*[f"{self.folder}/{r.folder}/replaced" for r in loads])
+        return self._versions(loads).join(replaced, ["tweet_id", "load_no"], "left_anti").drop("load_no")
 
     def authors(self) -> DataFrame | None:
         """Each author's latest profile, as ``author_profiles`` gives it."""
@@ -70,22 +80,24 @@ class StandingArchive:
 
     def load(self, load_date: date, rows: DataFrame) -> None:
         """Merge the deliveries ``rows`` into all tables, once for each ``load_date``; without rows, do nothing."""
-        done, state = self.log().agg(F.count_if(F.col("load_date") == F.lit(load_date)),
-                                     F.max_by(F.struct("*"), "load_no")).first()
-        if done:
+        loads = self._loads()
+        if any(r.load_date == load_date for r in loads):
             return
+        state = loads[-1] if loads else None
+        load_no = state.load_no + 1 if state else 0
         folder = f"loads/{load_date}-{uuid.uuid4().hex}"
         out = f"{self.folder}/{folder}"
-        checkpoint_root(self.spark)
         id_slice = F.shiftright("tweet_id", self.slice_bits)
-        new = one_row_per_post(rows).checkpoint()
-        touched = {r.s for r in new.select(id_slice.alias("s")).distinct().collect()}
+        touched = {r.s for r in rows.select(id_slice.alias("s")).distinct().collect()}
         if not touched:
             return
-        held = self._slices(state, touched)
-        merged = new if held is None else merge_posts(held.unionByName(new))
-        merged.withColumn("slice", id_slice).repartition("slice", F.pmod(F.xxhash64("tweet_id"), F.lit(32))).write.partitionBy(
-            "slice").parquet(f"{out}/posts")
+        versions = self._versions(loads, touched)
+        held = None if versions is None else self._held(versions, rows, f"{out}/replaced")
+        if held is None:
+            self.spark.createDataFrame([], "tweet_id BIGINT, load_no BIGINT").write.parquet(f"{out}/replaced")
+        single = as_posts(rows)
+        merged = merge_posts(single if held is None else single.unionByName(held))
+        merged.withColumns({"load_no": F.lit(load_no).cast("long"), "slice": id_slice}).write.partitionBy("slice").parquet(f"{out}/posts")
 
         authors, counts = self._table(state, "authors"), self._table(state, "lang_counts")
         updates = author_updates(rows, None if held is None else author_posts(held))
@@ -96,14 +108,24 @@ class StandingArchive:
         def size(table: DataFrame | None) -> int:
             return 0 if table is None else table.count()
 
-        deliveries, posts = new.agg(F.coalesce(F.sum("deliveries"), F.lit(0)), F.count(F.lit(1))).first()
-        new_posts = size(self.spark.read.parquet(f"{out}/posts")) - size(held)
+        deliveries = added.agg(F.sum("post_count")).first()[0]
+        posts, repeated = (size(self.spark.read.parquet(f"{out}/{name}")) for name in ("posts", "replaced"))
         new_authors = size(self.spark.read.parquet(f"{out}/authors")) - size(authors)
-        slices = (state.slices if state else {}) | {s: folder for s in touched}
-        entry = (state.load_no + 1 if state else 0, load_date, deliveries, new_posts, posts - new_posts, new_authors,
-                 (state.archive_posts if state else 0) + new_posts, folder, slices)
+        entry = (load_no, load_date, deliveries, posts - repeated, repeated, new_authors,
+                 (state.archive_posts if state else 0) + posts - repeated, folder, sorted(touched))
         self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
 
+    def _held(self, versions: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+        """The current rows of the posts that ``rows`` brings again; lists them under ``path``.
+
+        Only ids are compared with the archive; whole rows are then fetched for those found.
+        """
+        (versions.select("tweet_id", "load_no").join(rows.select("tweet_id").distinct(), "tweet_id", "left_semi")
+         .groupBy("tweet_id").agg(F.max("load_no").alias("load_no")).write.parquet(path))
+        replaced = self.spark.read.parquet(path)
+        few = replaced.count() <= FEW_ROWS
+        return versions.join(F.broadcast(replaced) if few else replaced, ["tweet_id", "load_no"], "left_semi").drop("load_no")
+
 
 def _order() -> Column:
     """The latest delivery comes last; ties as in ``dedup_posts``, then by a hash of the row."""
@@ -120,9 +142,9 @@ def merge_posts(posts: DataFrame) -> DataFrame:
             .select("latest.*", "deliveries", "author_ids"))
 
 
-def one_row_per_post(rows: DataFrame) -> DataFrame:
-    """Deliveries as rows of the standing post table."""
-    return merge_posts(rows.withColumns({"deliveries": F.lit(1).cast("long"), "author_ids": F.array_compact(F.array("user.id"))}))
+def as_posts(rows: DataFrame) -> DataFrame:
+    """Each delivery as a row of the standing post table."""
+    return rows.withColumns({"deliveries": F.lit(1).cast("long"), "author_ids": F.array_compact(F.array("user.id"))})
 
 
 def author_posts(posts: DataFrame) -> DataFrame:

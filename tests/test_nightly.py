@@ -1,6 +1,6 @@
 """Nightly loads into standing tables against one pass over all deliveries."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +69,24 @@ def test_a_load_stopped_half_way_is_finished(spark, tmp_path, monkeypatch):
     archive.load(date(2021, 3, 2), rest)
     archive.load(date(2021, 3, 3), t.limit(0))
     check(archive, t)
+
+
+def test_a_load_writes_only_the_posts_it_brings(spark, tmp_path):
+    """Made-up posts: a second load brings one of a thousand again, and a new one beside it."""
+    layout = ("tweet_id long, created_at string, received_at timestamp, text string, lang string, retweeted_id long, "
+              "place struct<id: string>, user struct<id: long, screen_name: string, verified: boolean, followers_count: long>, "
+              "entities struct<hashtags: array<string>>")
+
+    def posts(ids, day):
+        rows = [(k, "", datetime(2021, 3, day), f"text {day}", "en", None, None, (k, "a", False, 1), None) for k in ids]
+        return spark.createDataFrame(rows, layout)
+
+    archive = StandingArchive(spark, str(tmp_path))
+    archive.load(date(2021, 3, 1), posts(range(1000), 1))
+    archive.load(date(2021, 3, 2), posts([7, 1000], 2))
+    (folder,) = tmp_path.glob("loads/2021-03-02-*")
+    assert spark.read.parquet(f"{folder}/posts").count() == 2
+    assert rows(archive.posts().where("tweet_id IN (6, 7, 1000)"), "tweet_id", "text", "deliveries") == [
+        "Row(tweet_id=1000, text='text 2', deliveries=1)", "Row(tweet_id=6, text='text 1', deliveries=1)",
+        "Row(tweet_id=7, text='text 2', deliveries=2)"]
+    assert archive.posts().count() == 1001
