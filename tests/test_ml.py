@@ -60,3 +60,9 @@ def test_countries_of_untagged_posts(spark, tmp_path, table):
     accuracy = spark.read.parquet(str(tmp_path / "accuracy")).first()
     assert accuracy.posts == len(held) and abs(accuracy.accuracy - sum(a == b for a, b in held) / len(held)) < 1e-9
     assert accuracy.accuracy >= 0.8 or len(held) < 300
+
+
+def test_grams_stay_within_their_text():
+    found = list(language.grams(["abc", "", "ab", "c"]))
+    assert [owner.tolist() for owner, _ in found] == [[0, 0, 0, 2, 2, 3], [0, 0, 2], [0]]
+    assert found[1][1][0] == found[1][1][2] != found[1][1][1]  # "ab", "ab" and "bc"
