@@ -103,4 +103,4 @@ def test_report_command_line(spark):
     (run,) = os.listdir(out)
     manifest = spark.read.parquet(f"{out}/{run}/manifest").orderBy("position").collect()
     assert [r.analysis for r in manifest] == list(report.ANALYSES)
-    assert spark.read.parquet(f"{out}/{run}/record_count").first()[0] == 20
+    assert spark.read.parquet(f"{out}/{run}/record_count").first()[0] == 25
