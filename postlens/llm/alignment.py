@@ -9,12 +9,11 @@ all documents, which shows which ids of the two vocabularies correspond.
 
 from __future__ import annotations
 
-import base64
 import json
 import os
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from postlens.llm.frames import checkpointed, map_columns
 from postlens.session import run_folder
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 #: The split pattern of the byte-level vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,10 +44,28 @@ def byte_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[s] for s in piece): k for piece, k in content["model"]["vocab"].items() if piece not in special}
 
 
+def piece_ranks(pieces: SentencePieceProcessor, spelled: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
+    """Ranks for merging bytes to the pieces of a model, and each rank's piece id.
+
+    Bytes first merge to signs, then signs to pieces, the highest score first. The beginning
+    of a sign has the id -1: if it is left over, the model has no piece for the sign.
+    """
+    ids = {spelled[k]: k for k in range(len(spelled)) if not (pieces.is_byte(k) or pieces.is_control(k) or pieces.is_unknown(k))}
+    signs = [b for b in ids if 1 < len(b) and len(b.decode()) == 1]
+    order = [bytes([b]) for b in range(256)]
+    order += sorted({sign[:k] for sign in signs for k in range(2, len(sign))}, key=len)
+    order += signs
+    order += sorted((b for b in ids if len(b.decode()) > 1), key=lambda b: -pieces.get_score(ids[b]))
+    single = {spelled[k]: k for k in range(len(spelled)) if pieces.is_byte(k)}
+    return {b: rank for rank, b in enumerate(order)}, np.array([ids.get(b, single.get(b, -1)) for b in order])
+
+
 class TokenizerPair:
     """Encodes texts by a byte-level tokenizer (A) and a sentence-piece one (B).
 
-    Merges of the byte-level vocabulary are ranked by id, so its ids serve as ranks.
+    Merges of the byte-level vocabulary are ranked by id, so its ids serve as ranks. B merges
+    pairs by score and falls back to bytes; its pieces hold spaces only in front. So the same
+    fast merging serves for B, with ranks by score.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
@@ -61,20 +81,29 @@ class TokenizerPair:
             self.bytes_a[k] = spelled
         self.bytes_b = [bytes([int(p[3:5], 16)]) if pieces.is_byte(k) else p.replace("▁", " ").encode()
                         for k, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
+        order, self.ids_b = piece_ranks(pieces, self.bytes_b)
+        self.merge_b = tiktoken.Encoding("pieces", pat_str=" *[^ ]+| +", mergeable_ranks=order, special_tokens={}).encode_ordinary
         self.sizes_a, self.sizes_b = (np.array(list(map(len, b))) for b in (self.bytes_a, self.bytes_b))
-        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
-
+        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
+        #: Each id spelled with a sign behind it, by sign and id.
+        self.names = np.array([[f"{k}{sign}".encode() for k in ids] for sign in ",|;"])
 
-    def encode(self, text: str) -> Iterator[tuple[list[int], list[int]] | None]:
+    def encode(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Both tokenizers' ids of a space and the text, part by part; None if a part is not spelled like the text.
 
         Both tokenizers always cut before a single space between letters, so long texts are
         cut there and each part encoded on its own.
         """
         for part in text_parts(text):
-            spaced, b = " " + part, self.encode_b(part)
+            spaced = " " + part
+            b = self.ids_b[self.merge_b(spaced)]
+            if "▁" in part or b.min() < 0:
+                b = np.array(self.encode_b(part))
+                if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != spaced.encode():
+                    yield None
+                    continue
             # The byte-level tokens always spell the text.
-            yield (self.encode_a(spaced), b) if b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode() else None
+            yield np.array(self.encode_a(spaced)), b
 
 
 def text_parts(text: str, size: int = 200_000) -> Iterator[str]:
@@ -89,6 +118,9 @@ def text_parts(text: str, size: int = 200_000) -> Iterator[str]:
 #: Links in a block of rows, about.
 BLOCK_LINKS = 500_000
 
+#: Tokens of A that are aligned together, about.
+TOGETHER = 50_000
+
 PAIRS: dict[tuple[str, str], TokenizerPair] = {}
 
 
@@ -99,61 +131,99 @@ def tokenizer_pair(*paths: str) -> TokenizerPair:
     return PAIRS[paths]
 
 
-def common_cuts(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of either side lie before each common cut, from 0 to all, given where the tokens end.
+def common_cuts(a: np.ndarray, b: np.ndarray, lasts_a: np.ndarray, lasts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of either side lie before each common cut, given where the tokens of some texts end.
 
-    Tokens between two neighbouring cuts are a group: they cover the same bytes and have no
-    common end inside.
+    ``lasts_a`` and ``lasts_b`` count the tokens up to the end of each text, which is a common
+    cut. Tokens between two neighbouring cuts are a group: they cover the same bytes and have
+    no common end inside. All parts of all texts are split at the same time.
     """
-    cuts_a, cuts_b = [0], [0]
-    todo = [(0, len(a), 0, len(b))]
-    while todo:
-        i, k, j, m = todo.pop()
-        if k - i == 1 or m - j == 1:
-            cuts_a.append(k)
-            cuts_b.append(m)
-            continue
-        if k - i == m - j and a[i:k] == b[j:m]:  # each end is common
-            cuts_a.extend(range(i + 1, k + 1))
-            cuts_b.extend(range(j + 1, m + 1))
-            continue
-        at = low = high = middle = (i + k - 1) // 2  # tried first; then the ends around it, nearest first
-        while i <= at < k - 1:
-            other = bisect_left(b, a[at], j, m)
-            if b[other] == a[at]:
-                todo += (at + 1, k, other + 1, m), (i, at + 1, j, other + 1)
+    cuts = [(lasts_a, lasts_b)]
+    i, k, j, m = np.append(0, lasts_a[:-1]), lasts_a, np.append(0, lasts_b[:-1]), lasts_b
+    reach = np.zeros(len(i), int)  # how far from the middle a cut is looked for
+    while len(i := i[wide := (k - i > 1) & (m - j > 1)]):
+        k, j, m, reach = k[wide], j[wide], m[wide], reach[wide]
+        middle = (i + k - 1) // 2
+        low, high = np.maximum(i, middle - reach), np.minimum(k - 1, middle + reach + 1)
+        first = np.cumsum(high - low) - (high - low)
+        tried = np.arange(first[-1] + high[-1] - low[-1]) + np.repeat(low - first, high - low)
+        away = tried - np.repeat(middle, high - low)
+        away = np.where(b[np.searchsorted(b, a[tried])] == a[tried], 2 * np.abs(away) + (away < 0), 2 * len(a))
+        nearest = np.minimum.reduceat(away, first)
+        split = nearest < 2 * len(a)
+        cut_a = (middle + np.where(nearest % 2, -(nearest // 2), nearest // 2))[split] + 1
+        cut_b = np.searchsorted(b, a[cut_a - 1]) + 1
+        cuts.append((cut_a, cut_b))
+        # A split part becomes two; one without a cut so far stays if it has ends not tried yet.
+        times = np.where(split, 2, (low > i) | (high < k - 1))
+        i, k, j, m, reach = (np.repeat(x, times) for x in (i, k, j, m, np.where(split, 0, 2 * reach + 1)))
+        right = np.cumsum(times)[split] - 1
+        k[right - 1] = i[right] = cut_a
+        m[right - 1] = j[right] = cut_b
+    return tuple(np.sort(np.concatenate(side)) for side in zip(*cuts))
+
+
+def align_parts(pair: TokenizerPair, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, int, bytes, np.ndarray]]:
+    """Token numbers of both sides, groups, their spelling, and the links as ``a << 32 | b``, for both sides' ids of each part."""
+    a, b = map(np.concatenate, zip(*parts))
+    lasts_a, lasts_b = (np.cumsum(list(map(len, side))) for side in zip(*parts))
+    ends_a, ends_b = np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b])
+    cuts_a, cuts_b = common_cuts(ends_a, ends_b, lasts_a, lasts_b)
+
+    # Each group's tokens of A stand before its tokens of B, each with the sign that follows it.
+    sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    signs_a, signs_b = np.zeros(len(a), int), np.zeros(len(b), int)
+    signs_a[cuts_a - 1], signs_b[cuts_b - 1] = 1, 2
+    spelled = np.empty(len(a) + len(b), pair.names.dtype)
+    spelled[np.arange(len(a)) + np.repeat(cuts_b - sizes_b, sizes_a)] = pair.names[signs_a, a]
+    spelled[np.arange(len(b)) + np.repeat(cuts_a, sizes_b)] = pair.names[signs_b, b]
+
+    # Between two neighbouring cuts of either side lies one token of each.
+    sides = np.zeros(ends_a[-1] + 1, np.uint8)
+    sides[ends_a] = 1
+    sides[ends_b] += 2
+    cuts = np.flatnonzero(sides)
+    cut_by_a, cut_by_b = sides[cuts] & 1, sides[cuts] >> 1
+    links = a[np.cumsum(cut_by_a, dtype=int) - cut_by_a] << 32 | b[np.cumsum(cut_by_b, dtype=int) - cut_by_b]
+
+    groups, last_links = np.searchsorted(cuts_a, lasts_a) + 1, np.searchsorted(cuts, ends_a[lasts_a - 1]) + 1
+    low = (0, 0, 0, 0)
+    for high in zip(lasts_a.tolist(), lasts_b.tolist(), groups.tolist(), last_links.tolist()):
+        n_a, n_b, n_groups, _ = (x - y for x, y in zip(high, low))
+        text = spelled[low[0] + low[1]:high[0] + high[1]].tobytes().translate(None, b"\0")
+        yield n_a, n_b, n_groups, text[:-1], links[low[3]:high[3]]
+        low = high
+
+
+def align_texts(pair: TokenizerPair, texts: Iterable[str | None]) -> list[tuple[int, int, int, str, np.ndarray]]:
+    """What ``align_parts`` gives, for each whole text; texts are aligned together, a bounded number of tokens at a time."""
+    found: list[list] = []
+    owners, parts, held = [], [], 0
+
+    def align() -> None:
+        for own, result in zip(owners, align_parts(pair, parts) if parts else ()):
+            own.append(result)
+        owners.clear()
+        parts.clear()
+
+    for text in texts:
+        found.append([])
+        for part in pair.encode(text) if text else ():
+            if part is None:
+                found[-1] = []
                 break
-            if high < k - 2 and high - middle <= middle - low or low == i:
-                at = high = high + 1
-            else:
-                at = low = low - 1
-        else:
-            cuts_a.append(k)
-            cuts_b.append(m)
-    return cuts_a, cuts_b
-
-
-def align_text(pair: TokenizerPair, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-    """Token numbers of both sides, groups, their spelling, and the links as ``a << 32 | b``."""
-    n_a = n_b = 0
-    groups: list[str] = []
-    links = [np.empty(0, np.int64)]
-    for part in pair.encode(text) if text else ():
-        if part is None:
-            return 0, 0, 0, "", links[0]
-        a, b = map(np.array, part)
-        ends_a, ends_b = np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b])
-        names_a, names_b = (list(map(pair.names.__getitem__, ids)) for ids in part)
-        cuts_a, cuts_b = common_cuts(ends_a.tolist(), ends_b.tolist())
-        groups += [f"{names_a[i]}|{names_b[j]}" if k - i == m - j == 1 else f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}"
-                   for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        # Between two neighbouring cuts of either side lies one token of each.
-        ends = np.zeros(ends_a[-1] + 1, bool)
-        ends[ends_a] = ends[ends_b] = True
-        cuts = np.flatnonzero(ends)
-        links.append(a[np.searchsorted(ends_a, cuts)] << 32 | b[np.searchsorted(ends_b, cuts)])
-        n_a, n_b = n_a + len(a), n_b + len(b)
-    return n_a, n_b, len(groups), ";".join(groups), np.concatenate(links)
+            owners.append(found[-1])
+            parts.append(part)
+            held += len(part[0])
+            if held > TOGETHER:
+                align()
+                held = 0
+    align()
+    rows = []
+    for own in found:
+        n_a, n_b, n_groups, groups, links = zip(*own) if own else ((), (), (), (), (np.empty(0, np.int64),))
+        rows.append((sum(n_a), sum(n_b), sum(n_groups), b";".join(groups).decode(), np.concatenate(links)))
+    return rows
 
 
 def pack(links: np.ndarray) -> bytes:
@@ -181,8 +251,7 @@ def align_documents(docs: DataFrame, byte_path: str | None = None, piece_path: s
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 rows = []
-                for text in batch.column(1).slice(low, 200):
-                    *counts, groups, links = align_text(pair, text.as_py())
+                for *counts, groups, links in align_texts(pair, (text.as_py() for text in batch.column(1).slice(low, 200))):
                     rows.append((*counts, groups, block, pack(links)))
                     held += len(links)
                     if held > BLOCK_LINKS:

@@ -139,3 +139,23 @@ def test_long_texts_are_encoded_in_parts():
     pair = alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     a, b = ([k for part in pair.encode(text) for k in part[side]] for side in (0, 1))
     assert a == pair.encode_a(" " + text) and b == pair.encode_b(text)
+
+
+def test_texts_aligned_together_equal_texts_aligned_alone(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    texts = [*ODD_TEXTS, "a" * 3000 + "=" * 500, "▁", *(prose(k, 1 + k * 7 % 90) + " " * k + "ꙮ中é" for k in range(60))]
+    together = alignment.align_texts(pair, texts)
+    monkeypatch.setattr(alignment, "TOGETHER", 0)
+    for text, (*counts, links) in zip(texts, together, strict=True):
+        (alone,) = alignment.align_texts(pair, [text])
+        assert [*alone[:4], alone[4].tolist()] == [*counts, links.tolist()]
+
+
+def test_merging_by_score_equals_the_models_own_library():
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    signs = [chr(k) for k in range(0x3100) if k != 0x2581]
+    for text in [" " * 40 + "x" + " " * 17, *(f"the{sign}er {sign}" for sign in signs)]:
+        ((_, found),) = pair.encode(text)
+        assert found.tolist() == pair.encode_b(text)
